@@ -29,17 +29,23 @@ from incomelens.operators.features import SALARY_FEATURES, FeatureSpec, fit_prep
 
 @dataclass(frozen=True)
 class TrainParams:
-    """Solver settings. ``max_iter=10`` with ``tol=1e-6`` stops early as the
-    original workflow did; ``converged()`` runs until the weights stop moving."""
+    """Solver settings. The defaults solve until the weights stop moving, so the
+    reported weights are the minimiser's; ``early_stop()`` reproduces the
+    original workflow's 10 iterations, which can leave weights a few percent
+    short of it."""
 
     reg_param: float = 0.01
-    max_iter: int = 10
-    tol: float = 1e-6
+    max_iter: int = 500
+    tol: float = 1e-10
 
     @staticmethod
     def converged(reg_param: float = 0.01) -> "TrainParams":
         return TrainParams(reg_param=reg_param, max_iter=1000, tol=1e-12)
 
+    @staticmethod
+    def early_stop(reg_param: float = 0.01) -> "TrainParams":
+        return TrainParams(reg_param=reg_param, max_iter=10, tol=1e-6)
+
 
 def logistic(params: TrainParams, features_col: str = "features", label_col: str = "label") -> LogisticRegression:
     return LogisticRegression(
