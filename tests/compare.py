@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
@@ -34,8 +36,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     return v
 
 
@@ -45,10 +49,11 @@ def rows_of(records) -> list[tuple]:
 
 def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-6) -> None:
     got = rows_of(tuple(r) for r in spark_df.collect())
-    exp_df = duck(tables_dir).sql(sql).df()
-    exp = rows_of(exp_df.itertuples(index=False, name=None))
+    rel = duck(tables_dir).sql(sql)
+    columns = list(rel.columns)
+    exp = rows_of(rel.fetchall())
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    assert spark_df.columns == list(exp_df.columns), f"{spark_df.columns} != {list(exp_df.columns)}"
+    assert spark_df.columns == columns, f"{spark_df.columns} != {columns}"
     for g, e in zip(got, exp):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
