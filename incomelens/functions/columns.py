@@ -8,7 +8,6 @@ distinct values only.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
@@ -100,17 +99,18 @@ def utc_day(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(micros_per_day)).cast("int"))
 
 
-def _canon(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s.strip()).casefold()
+def _canonical_text_udf():
+    # Built inside a factory so the UDF pickles by value: Python workers need
+    # nothing from this package to run it.
+    @F.pandas_udf(T.StringType())
+    def canon(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
+        return values.map(lambda s: None if s is None else ud.normalize("NFC", s.strip()).casefold())
 
-@F.pandas_udf(T.StringType())
-def _canonical_text_udf(values: pd.Series) -> pd.Series:
-    return values.map(_canon)
+    return canon
 
 
 def canonical_text(c: str | Column) -> Column:
     """Trim white space, apply Unicode NFC, then case-fold (pandas UDF)."""
-    return _canonical_text_udf(_col(c))
+    return _canonical_text_udf()(_col(c))

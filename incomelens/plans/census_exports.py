@@ -125,3 +125,4 @@ def census_schema_report(spark: SparkSession, tables_dir: str, work_dir: str | N
     df = spark.read.csv(f"{work_dir}/*/*", header=True, inferSchema=True)
     rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "position int, column string, data_type string, nullable boolean")
+
