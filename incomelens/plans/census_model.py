@@ -10,6 +10,7 @@ can be listed with ``unseen_category_rows``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,13 +261,13 @@ def regularization_path(spark: SparkSession, tables_dir: str,
     """Converged weights at each penalty, on one shared preparation and cached rows."""
     clean, rows = _train_inputs(spark, tables_dir)
     prep = features.fit_preparation(clean)
-    prepared = prep.transform(rows).select("features", "label").cache()
+    prepared = models.prepare_training(prep, rows, TrainParams()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for r in reg_params:
-            lr = models.fit_logistic(prepared, TrainParams.converged(r))
+            scaler, lr = models.fit_logistic(prepared, TrainParams.converged(r))
             out.append((r, -1, float(lr.intercept)))
-            out += [(r, i, float(w)) for i, w in enumerate(lr.coefficients.toArray().tolist())]
+            out += [(r, i, w) for i, w in enumerate(models.unscaled_weights(scaler, lr))]
     finally:
         prepared.unpersist()
     return spark.createDataFrame(out, "reg_param double, slot int, weight double")
@@ -323,7 +324,9 @@ def evaluate_refit_on_test(spark: SparkSession, tables_dir: str, model_path: str
     width = len(features.layout(refit))
     widths = F.lit(width).alias("width"), F.lit(lr.numFeatures).alias("model_width")
     if width == lr.numFeatures:
-        scored = lr.transform(refit.transform(labelled(test))).select(
+        refitted = refit.transform(labelled(test))
+        scaler = models.scaler_of(model)
+        scored = lr.transform(scaler.transform(refitted) if scaler else refitted).select(
             "label", F.lit("test_refit").alias("preparation"),
             features.vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
         )

@@ -148,3 +148,24 @@ def test_wrong_width_scoring_fails(spark, mid_dir):
     one = spark.createDataFrame([(Vectors.dense([1.0]),)], ["features"])
     with pytest.raises(Exception):
         models.classifier_of(model).transform(one).collect()
+
+
+def test_compressed_training_reaches_the_same_minimiser(spark, mid_dir, prepared):
+    from incomelens.plans.census_profile import clean_train, labelled
+    X, y = prepared
+    b, w = solve(X, y, 0.1)
+    clean = clean_train(spark, mid_dir)
+    model = models.fit_classifier(clean, labelled(clean), models.TrainParams.converged(0.1, compress=True))
+    got = {s: wt for s, _, wt in models.coefficients(model)}
+    assert math.isclose(got[-1], b, rel_tol=1e-4, abs_tol=1e-6)
+    for i, v in enumerate(w):
+        assert math.isclose(got[i], float(v), rel_tol=1e-4, abs_tol=1e-6), (i, got[i], v)
+
+
+def test_compressed_rows_keep_row_counts(spark):
+    df = spark.createDataFrame(
+        [("a", "x", "r", "m", "s", 30, 9, 40, 1.0)] * 3 + [("b", "x", "r", "m", "s", 31, 9, 40, 0.0)],
+        "workclass string, occupation string, relationship string, marital_status string, sex string, "
+        "age int, education_num int, hours_per_week int, label double")
+    rows = {r["workclass"]: r["row_count"] for r in models.compress_rows(df).collect()}
+    assert rows == {"a": 3.0, "b": 1.0}
