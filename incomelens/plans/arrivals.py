@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from incomelens.functions import FEATURE_CATEGORY_COLUMNS
 from incomelens.operators import cleaning, dedup, models, profiling
-from incomelens.operators.models import TrainParams
 from incomelens.plans import census_model
 from incomelens.plans.census_profile import clean_train
 from incomelens.plans.sql_fragments import CLEAN_WHERE
@@ -63,8 +62,7 @@ def score_new_arrivals(spark: SparkSession, tables_dir: str, model_path: str | N
                        out_dir: str | None = None) -> DataFrame:
     """Score the current version of every clean arriving record; written as a table
     keyed by record_id: record_id, arrival_id, probability, prediction."""
-    model = (models.load_model(model_path) if model_path
-             else census_model.train_model(spark, tables_dir, TrainParams(census_model.REG_PARAM)))
+    model = census_model.trained_or_saved(spark, tables_dir, model_path)
     current = cleaning.clean_rows(current_versions(arrivals(spark, tables_dir)))
     scored = models.score(model, current, keep=("record_id", "arrival_id")).select(
         "record_id", "arrival_id", "probability", "prediction")

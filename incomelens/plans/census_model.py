@@ -14,14 +14,13 @@ from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incomelens.functions import ENCODED_COLUMNS, FEATURE_CATEGORY_COLUMNS
 from incomelens.operators import evaluation, features, models, profiling
 from incomelens.operators.features import SALARY_FEATURES, as_array, index_col, onehot_col
 from incomelens.operators.models import TrainParams
 from incomelens.plans.census_profile import clean_test, clean_train, labelled, require_census_schema
-from incomelens.plans.sql_fragments import CLEAN_WHERE, LABEL_EXPR
+from incomelens.plans.sql_fragments import CLEAN_WHERE
 from incomelens.session import scratch_path
 
 # Penalty of the salary classifier.
@@ -39,6 +38,13 @@ def train_model(spark: SparkSession, tables_dir: str, params: TrainParams = Trai
     return models.fit_classifier(clean, rows, params)
 
 
+def trained_or_saved(spark: SparkSession, tables_dir: str, model_path: str | None = None):
+    """The classifier saved at ``model_path``, or a fresh fit when none is given."""
+    if model_path:
+        return models.load_model(model_path)
+    return train_model(spark, tables_dir, TrainParams(REG_PARAM))
+
+
 # ---------------------------------------------------------------- labels and vocabularies
 
 def index_salary_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,9 +281,9 @@ def regularization_path(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- scoring and evaluation
 
-def score_holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_holdout_rows(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Margin, probability and predicted class of every encodable clean holdout row."""
-    model = train_model(spark, tables_dir, TrainParams(REG_PARAM))
+    model = trained_or_saved(spark, tables_dir, model_path)
     return models.score(model, clean_test(spark, tables_dir))
 
 
@@ -358,17 +364,17 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None
                        features.vector_to_array(F.col("probability"))[1].alias("probability_loaded"))
 
 
-def confusion_matrix_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def confusion_matrix_holdout(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """tp, fp, tn, fn of the classifier on encodable clean holdout rows at 0.5."""
-    model = train_model(spark, tables_dir, TrainParams(REG_PARAM))
+    model = trained_or_saved(spark, tables_dir, model_path)
     scored = _scored_labelled(model, clean_test(spark, tables_dir))
     counts = evaluation.confusion_counts(scored, [], prob_col="probability")
     return counts.select((F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("n_rows"),
                          "tp", "fp", "tn", "fn")
 
 
-def holdout_auc_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdout_auc_by_sex(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Holdout ROC AUC of the classifier within each stored sex value."""
-    model = train_model(spark, tables_dir, TrainParams(REG_PARAM))
+    model = trained_or_saved(spark, tables_dir, model_path)
     scored = _scored_labelled(model, clean_test(spark, tables_dir), keep=("sex",))
     return evaluation.grouped_auc(scored, ["sex"], score_col="margin").select("sex", "n_rows", "auc")

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 
 from incomelens.functions import (
     CATEGORY_COLUMNS,
-    CLEANED_COLUMNS,
-    ENCODED_COLUMNS,
     FEATURE_CATEGORY_COLUMNS,
     MISSING_MARKER,
     canonical_text,
@@ -202,29 +200,38 @@ GROUP BY s.sex, v.salary
 
 class ExploreReport:
     """The profile of the clean training table: count, preview, statistics,
-    sex-by-salary table and class counts, each a DataFrame."""
+    sex-by-salary table and class counts, each a DataFrame.
+
+    Count, contingency table and class counts all derive from one small
+    table of (sex, salary) pair counts, so the source is scanned three times
+    in all: pair counts, the ordered preview (a per-task top-n) and the
+    summary statistics.
+    """
 
     def __init__(self, clean: DataFrame, preview_n: int = 50):
-        self.count = profiling.row_count(clean)
+        self.pairs = profiling.crosstab_long(clean, "sex", "salary").cache()
+        self.count = self.pairs.agg(F.sum("n").cast("bigint").alias("n"))
         self.preview = profiling.preview(clean, preview_n, order_by=("record_id",))
         self.summary = profiling.describe_wide(clean, NUMERIC_SUMMARY_COLUMNS)
-        self.crosstab = profiling.crosstab_long(clean, "sex", "salary")
-        self.class_counts = clean.groupBy("salary").agg(F.count(F.lit(1)).alias("n"))
+        self.crosstab = self.pairs
+        self.class_counts = self.pairs.groupBy("salary").agg(F.sum("n").cast("bigint").alias("n")).where(
+            F.col("n") > 0)
+
+    def release(self) -> None:
+        self.pairs.unpersist()
 
 
 def explore_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile clean training rows; returns the five-row summary statistics.
 
     The other parts of the profile (row count, preview, crosstab, class
-    counts) are on ``ExploreReport``; the clean rows are cached while the
-    report is built so each part does not rescan the source.
+    counts) are computed too and available on ``ExploreReport``.
     """
-    clean = clean_train(spark, tables_dir)
-    report = ExploreReport(clean)
+    report = ExploreReport(clean_train(spark, tables_dir))
     report.count.collect()
     report.preview.collect()
-    report.crosstab.collect()
     report.class_counts.collect()
+    report.release()
     return report.summary
 
 
