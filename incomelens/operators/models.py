@@ -110,29 +110,41 @@ def fit_scaler(prepared: DataFrame, features_col: str = "features") -> Elementwi
     return ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=features_col, outputCol=SCALED_COL)
 
 
-def fit_logistic(prepared: DataFrame, params: TrainParams = TrainParams(),
-                 features_col: str = "features", label_col: str = "label",
-                 scaler: ElementwiseProduct | None = None
-                 ) -> tuple[ElementwiseProduct | None, LogisticRegressionModel]:
-    """Fit on prepared rows; returns the scaling stage (None when Spark
-    standardises) and the classifier.
+def solver_input(prepared: DataFrame, features_col: str = "features", label_col: str = "label",
+                 scaler: ElementwiseProduct | None = None) -> tuple[DataFrame, ElementwiseProduct | None]:
+    """The rows the solver reads: scaled weighted distinct rows, or plain rows.
 
     Rows with a ``row_count`` column are weighted distinct rows and are
-    pre-scaled; plain rows use Spark's standardisation. The training rows are
-    persisted for the iterations and released after.
+    pre-scaled (the scaler is fitted when not given); plain rows are left
+    for Spark to standardise.
     """
     if WEIGHT_COL in prepared.columns:
         scaler = scaler or fit_scaler(prepared, features_col)
         data = scaler.transform(prepared.select(features_col, label_col, WEIGHT_COL)).select(
             SCALED_COL, label_col, WEIGHT_COL)
-        estimator = logistic(params, SCALED_COL, label_col, WEIGHT_COL)
-    else:
-        scaler = None
-        data = prepared.select(features_col, label_col)
-        estimator = logistic(params, features_col, label_col)
+        return data, scaler
+    return prepared.select(features_col, label_col), None
+
+
+def fit_solver_input(data: DataFrame, params: TrainParams, label_col: str = "label",
+                     features_col: str = "features") -> LogisticRegressionModel:
+    """Fit on rows from ``solver_input`` (the caller decides their caching)."""
+    if WEIGHT_COL in data.columns:
+        return logistic(params, SCALED_COL, label_col, WEIGHT_COL).fit(data)
+    return logistic(params, features_col, label_col).fit(data)
+
+
+def fit_logistic(prepared: DataFrame, params: TrainParams = TrainParams(),
+                 features_col: str = "features", label_col: str = "label",
+                 scaler: ElementwiseProduct | None = None
+                 ) -> tuple[ElementwiseProduct | None, LogisticRegressionModel]:
+    """Fit on prepared rows; returns the scaling stage (None when Spark
+    standardises) and the classifier. The solver's rows are persisted for
+    the iterations and released after."""
+    data, scaler = solver_input(prepared, features_col, label_col, scaler)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return scaler, estimator.fit(data)
+        return scaler, fit_solver_input(data, params, label_col, features_col)
     finally:
         data.unpersist()
 

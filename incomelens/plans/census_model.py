@@ -267,15 +267,16 @@ def regularization_path(spark: SparkSession, tables_dir: str,
     """Converged weights at each penalty, on one shared preparation and cached rows."""
     clean, rows = _train_inputs(spark, tables_dir)
     prep = features.fit_preparation(clean)
-    prepared = models.prepare_training(prep, rows, TrainParams()).persist(StorageLevel.MEMORY_AND_DISK)
+    data, scaler = models.solver_input(models.prepare_training(prep, rows, TrainParams()))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = []
         for r in reg_params:
-            scaler, lr = models.fit_logistic(prepared, TrainParams.converged(r))
+            lr = models.fit_solver_input(data, TrainParams.converged(r))
             out.append((r, -1, float(lr.intercept)))
             out += [(r, i, w) for i, w in enumerate(models.unscaled_weights(scaler, lr))]
     finally:
-        prepared.unpersist()
+        data.unpersist()
     return spark.createDataFrame(out, "reg_param double, slot int, weight double")
 
 
