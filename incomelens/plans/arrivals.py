@@ -7,7 +7,7 @@ record is its latest message by (arrived_at, arrival_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,28 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("probability", T.DoubleType()),
     T.StructField("prediction", T.DoubleType()),
 ])
+
+
+def arrival_score_drift(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                        n_bins: int = 10, floor: float = 1e-6) -> DataFrame:
+    """Population stability index of the classifier's predicted probability,
+    clean training rows against clean current arrivals, over ``n_bins``
+    equal-width probability bins. One row per bin with both shares, and the
+    index summed over bins in ``psi`` (same on every row).
+    """
+    model = census_model.trained_or_saved(spark, tables_dir, model_path)
+    b = F.least(F.floor(F.col("probability") * n_bins), F.lit(n_bins - 1)).cast("int")
+
+    def shares(df: DataFrame, name: str) -> DataFrame:
+        counts = models.score(model, df, keep=()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        total = counts.agg(F.sum("n")).scalar()
+        return counts.select("bin", (F.col("n") / total).alias(name))
+
+    train = shares(clean_train(spark, tables_dir), "train_share")
+    arr = shares(cleaning.clean_rows(current_versions(arrivals(spark, tables_dir))), "arrival_share")
+    both = train.join(arr, on="bin", how="full_outer").fillna(0.0, subset=["train_share", "arrival_share"])
+    t = F.greatest("train_share", F.lit(floor))
+    a = F.greatest("arrival_share", F.lit(floor))
+    term = (a - t) * F.log(a / t)
+    return both.select("bin", "train_share", "arrival_share", term.alias("psi_term"),
+                       F.sum(term).over(Window.partitionBy()).alias("psi"))

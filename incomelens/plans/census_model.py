@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incomelens.functions import ENCODED_COLUMNS, FEATURE_CATEGORY_COLUMNS
@@ -379,3 +379,63 @@ def holdout_auc_by_sex(spark: SparkSession, tables_dir: str, model_path: str | N
     model = trained_or_saved(spark, tables_dir, model_path)
     scored = _scored_labelled(model, clean_test(spark, tables_dir), keep=("sex",))
     return evaluation.grouped_auc(scored, ["sex"], score_col="margin").select("sex", "n_rows", "auc")
+
+
+# ---------------------------------------------------------------- model reports
+
+def holdout_gains_by_decile(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Cumulative gains of the classifier on clean holdout rows by score decile.
+
+    Decile 1 holds the highest probabilities. Decile edges are approximate
+    quantiles of the probability (rank error 1e-4), computed by one bounded
+    sketch aggregation and applied as a scalar subquery, so no global sort
+    or window over rows is needed. Output: decile, n_rows, n_positive,
+    mean_probability, positive_rate, cumulative_capture (share of all
+    positives in this and higher deciles), lift (positive_rate over the
+    overall rate).
+    """
+    model = trained_or_saved(spark, tables_dir, model_path)
+    scored = _scored_labelled(model, clean_test(spark, tables_dir))
+    edges = scored.agg(
+        F.percentile_approx("probability", [i / 10 for i in range(1, 10)], 10_000)).scalar()
+    above = sum(F.when(F.element_at(edges, i) < F.col("probability"), 1).otherwise(0) for i in range(1, 10))
+    per = scored.withColumn("decile", (F.lit(10) - above).cast("int")).groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col("label").cast("bigint")).alias("n_positive"),
+        F.avg("probability").alias("mean_probability"),
+    )
+    top_down = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    return per.select(
+        "decile", "n_rows", "n_positive", "mean_probability",
+        (F.col("n_positive") / F.col("n_rows")).alias("positive_rate"),
+        F.try_divide(F.sum("n_positive").over(top_down).cast("double"),
+                     F.sum("n_positive").over(everything).cast("double")).alias("cumulative_capture"),
+        F.try_divide(F.col("n_positive") / F.col("n_rows"),
+                     F.sum("n_positive").over(everything) / F.sum("n_rows").over(everything)).alias("lift"),
+    )
+
+
+def standardized_weights(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Which inputs move the score most: each slot's weight times its feature's
+    standard deviation over the clean, labelled training rows, ranked by size.
+
+    The standard deviations come from one ``Summarizer`` aggregation over the
+    assembled vectors. Output: rank, slot, feature, weight, feature_stddev,
+    standardized_weight.
+    """
+    from pyspark.ml.stat import Summarizer
+
+    model = trained_or_saved(spark, tables_dir, model_path)
+    _, rows = _train_inputs(spark, tables_dir)
+    assembled = models.preparation_of(model).transform(rows)
+    std = assembled.select(Summarizer.std(F.col(SALARY_FEATURES.features_col)).alias("s")).first()["s"].toArray()
+    out = [
+        (slot, name, weight, float(std[slot]), weight * float(std[slot]))
+        for slot, name, weight in models.coefficients(model) if slot >= 0
+    ]
+    ranked = sorted(out, key=lambda r: (-abs(r[4]), r[0]))
+    return spark.createDataFrame(
+        [(i + 1, *r) for i, r in enumerate(ranked)],
+        "rank int, slot int, feature string, weight double, feature_stddev double, standardized_weight double",
+    )
