@@ -96,7 +96,8 @@ def load_census_exports(spark: SparkSession, tables_dir: str, work_dir: str | No
     ``quarantine/`` the malformed lines and ``rows/`` the clean rows.
     """
     work_dir = work_dir or scratch_path(spark, "exports")
-    files = write_export_files(read_table(spark, tables_dir, CENSUS_CSV_LINES), f"{work_dir}/files")
+    files = write_export_files(read_table(spark, tables_dir, CENSUS_CSV_LINES), f"{work_dir}/files",
+                               single_file=False)
     classified = csv_lines.classify_lines(read_export_lines(spark, files))
     classified = classified.withColumn(
         "line", F.when(F.col("kind") == "header", F.regexp_replace("line", "^﻿", "")).otherwise(F.col("line"))

@@ -509,16 +509,25 @@ DEDUPE_TRAINING_ROWS_SQL = "SELECT DISTINCT ON (record_id) * FROM census_train"
 
 
 def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout respondents whose attributes (NULL equal to NULL) match some training row."""
-    train = read_table(spark, tables_dir, CENSUS_TRAIN).select(*ATTRIBUTE_COLUMNS)
-    test = read_table(spark, tables_dir, CENSUS_TEST).select("record_id", *ATTRIBUTE_COLUMNS)
-    # INTERSECT has set semantics with NULLs equal: the distinct shared tuples.
-    shared = train.intersect(test.select(*ATTRIBUTE_COLUMNS))
-    cond = [test[c].eqNullSafe(shared[c]) for c in ATTRIBUTE_COLUMNS]
-    matched = test.join(shared, on=cond, how="left_semi").select("record_id").distinct()
+    """Holdout respondents whose attributes (NULL equal to NULL) match some training row.
+
+    Holdout rows are first reduced to one row per attribute tuple with its
+    number of distinct record_ids (combining aggregations, so a tuple shared by
+    a large share of respondents is never gathered in one task); only those
+    distinct tuples are then semi-joined with the distinct training tuples.
+    A record's copies are identical, so each record_id has one tuple.
+    """
+    train = read_table(spark, tables_dir, CENSUS_TRAIN).select(*ATTRIBUTE_COLUMNS).distinct()
+    test = read_table(spark, tables_dir, CENSUS_TEST)
+    per_tuple = (
+        test.select("record_id", *ATTRIBUTE_COLUMNS).distinct()
+        .groupBy(*ATTRIBUTE_COLUMNS).agg(F.count(F.lit(1)).alias("_records"))
+    )
+    cond = [per_tuple[c].eqNullSafe(train[c]) for c in ATTRIBUTE_COLUMNS]
+    shared = per_tuple.join(train, on=cond, how="left_semi")
     return test.agg(
         F.count_distinct("record_id").alias("test_records"),
-        matched.agg(F.count(F.lit(1))).scalar().alias("matched_records"),
+        shared.agg(F.coalesce(F.sum("_records"), F.lit(0)).cast("bigint")).scalar().alias("matched_records"),
         shared.agg(F.count(F.lit(1))).scalar().alias("distinct_shared"),
     )
 

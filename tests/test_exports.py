@@ -49,9 +49,10 @@ def test_line_numbers_survive_file_round_trip(spark, tmp_out):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        back = read_export_lines(spark, write_export_files(df, tmp_out + "/files"))
-        got = sorted((r["file_name"], r["line_no"], r["line"]) for r in back.collect())
+        want = sorted({(f, n, line.rstrip("\r")) for f, n, line in rows})
+        for single in (True, False):
+            out = write_export_files(df, f"{tmp_out}/files-{single}", single_file=single)
+            got = sorted((r["file_name"], r["line_no"], r["line"]) for r in read_export_lines(spark, out).collect())
+            assert got == want
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    want = sorted({(f, n, line.rstrip("\r")) for f, n, line in rows})
-    assert got == want
