@@ -46,9 +46,8 @@ SCALED_COL = "scaled_features"
 @dataclass(frozen=True)
 class TrainParams:
     """Solver settings. The defaults solve until the weights stop moving, so the
-    reported weights are the minimiser's; ``early_stop()`` reproduces the
-    original workflow's 10 iterations, which can leave weights a few percent
-    short of it. ``compress`` trains on weighted distinct rows."""
+    reported weights are the minimiser's; ``early_stop()`` stops after 10
+    iterations, which can leave weights a few percent short of it. ``compress`` trains on weighted distinct rows."""
 
     reg_param: float = 0.01
     max_iter: int = 500
@@ -93,8 +92,8 @@ def fit_scaler(prepared: DataFrame, features_col: str = "features") -> Elementwi
     """Divide each feature by its sample standard deviation over all rows.
 
     ``prepared`` holds weighted distinct rows; the moments are weighted by the
-    row counts, so s_j is the plain sample standard deviation of the original
-    rows. A constant feature gets factor 0 (its weight is 0).
+    row counts, so s_j is the plain sample standard deviation of the rows
+    before they were collapsed. A constant feature gets factor 0 (its weight is 0).
     """
     row = prepared.select(
         Summarizer.metrics("sum", "normL2").summary(F.col(features_col), F.col(WEIGHT_COL)).alias("s"),

@@ -309,7 +309,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_path: str |
 
 
 def evaluate_refit_on_test(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """The original workflow's evaluation, which refits the preparation on the holdout rows.
+    """Evaluation with the preparation refitted on the holdout rows, to show its effect.
 
     The saved classifier's weights are applied to features laid out by a
     preparation fitted on the holdout table. When the refitted layout has a
