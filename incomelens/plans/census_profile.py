@@ -656,7 +656,7 @@ def approx_numeric_quantiles(spark: SparkSession, tables_dir: str,
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                           exact_below: int = 1_000) -> DataFrame:
+                           exact_below: int = 200) -> DataFrame:
     """HyperLogLog++ distinct counts of every string column of three tables.
 
     Columns whose estimate is below ``exact_below`` are recounted exactly (a
