@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incomelens.functions import FEATURE_CATEGORY_COLUMNS
 from incomelens.operators import cleaning, dedup, models, profiling
@@ -167,12 +166,6 @@ GROUP BY 1
 """
 )
 
-SCORE_SCHEMA = T.StructType([
-    T.StructField("record_id", T.LongType()),
-    T.StructField("arrival_id", T.LongType()),
-    T.StructField("probability", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()),
-])
 
 
 def arrival_score_drift(spark: SparkSession, tables_dir: str, model_path: str | None = None,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -238,10 +239,6 @@ SELECT * FROM f WHERE len(unseen_columns) > 0
 
 # ---------------------------------------------------------------- training
 
-def _coefficient_weights(spark: SparkSession, model) -> DataFrame:
-    return models.coefficient_frame(spark, model)
-
-
 def train_salary_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                        overwrite: bool = False, params: TrainParams = TrainParams(REG_PARAM)) -> DataFrame:
     """Fit the penalised logistic regression, save it with its preparation, report weights.
@@ -253,13 +250,13 @@ def train_salary_model(spark: SparkSession, tables_dir: str, model_path: str | N
     """
     model = train_model(spark, tables_dir, params)
     models.save_model(model, model_path or scratch_path(spark, "salary-model"), overwrite=overwrite)
-    return _coefficient_weights(spark, model)
+    return models.coefficient_frame(spark, model)
 
 
 def fit_converged_model(spark: SparkSession, tables_dir: str, reg_param: float = REG_PARAM) -> DataFrame:
     """Weights of the classifier solved until they stop changing: slot, weight."""
     model = train_model(spark, tables_dir, TrainParams.converged(reg_param))
-    return _coefficient_weights(spark, model).select("slot", "weight")
+    return models.coefficient_frame(spark, model).select("slot", "weight")
 
 
 def regularization_path(spark: SparkSession, tables_dir: str,
@@ -335,7 +332,7 @@ def evaluate_refit_on_test(spark: SparkSession, tables_dir: str, model_path: str
         scaler = models.scaler_of(model)
         scored = lr.transform(scaler.transform(refitted) if scaler else refitted).select(
             "label", F.lit("test_refit").alias("preparation"),
-            features.vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+            vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
         )
         refit_auc = evaluation.grouped_auc(scored, ["preparation"], score_col="margin").select(
             "preparation", "n_rows", "auc")
@@ -359,10 +356,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None
     # Both models score the same rows in one pass: the first model's working
     # columns are dropped before the second model recreates them.
     first = model.transform(test).select(
-        *test.columns, features.vector_to_array(F.col("probability"))[1].alias("probability_saved"))
+        *test.columns, vector_to_array(F.col("probability"))[1].alias("probability_saved"))
     both = loaded.transform(first)
     return both.select("record_id", "probability_saved",
-                       features.vector_to_array(F.col("probability"))[1].alias("probability_loaded"))
+                       vector_to_array(F.col("probability"))[1].alias("probability_loaded"))
 
 
 def confusion_matrix_holdout(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
