@@ -110,9 +110,14 @@ def indexer_of(model: PipelineModel) -> StringIndexerModel:
 
 
 def vocabularies(model: PipelineModel | StringIndexerModel) -> dict[str, list[str]]:
-    """Column -> ordered vocabulary of a fitted preparation."""
-    idx = model if isinstance(model, StringIndexerModel) else indexer_of(model)
-    return dict(zip(idx.getInputCols(), [list(v) for v in idx.labelsArray]))
+    """Column -> ordered vocabulary of a fitted preparation (one or several indexers)."""
+    stages = [model] if isinstance(model, StringIndexerModel) else [
+        s for s in model.stages if isinstance(s, StringIndexerModel)]
+    out: dict[str, list[str]] = {}
+    for idx in stages:
+        cols = idx.getInputCols() if idx.isSet("inputCols") else [idx.getInputCol()]
+        out.update(zip(cols, [list(v) for v in idx.labelsArray]))
+    return out
 
 
 def layout(model: PipelineModel, spec: FeatureSpec = SALARY_FEATURES) -> list[tuple[int, str, str | None]]:
@@ -147,8 +152,7 @@ def unseen_flags(df: DataFrame, model: PipelineModel | StringIndexerModel, cols:
     outside the vocabulary gets index len(vocabulary); the vocabularies travel
     inside the model, as they do for scoring.
     """
-    idx = model if isinstance(model, StringIndexerModel) else indexer_of(model)
-    vocab = dict(zip(idx.getInputCols(), idx.labelsArray))
+    vocab = vocabularies(model)
     probe_cols = [f"_probe_{c}" for c in cols]
     probe = StringIndexerModel.from_arrays_of_labels(
         [list(vocab[c]) for c in cols], inputCols=list(cols), outputCols=probe_cols, handleInvalid="keep"
