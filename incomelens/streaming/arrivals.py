@@ -96,11 +96,12 @@ def stream_current_arrivals(spark: SparkSession, tables_dir: str, opts: StreamOp
     """
     opts = _options(spark, opts, "current-arrivals-stream")
     table_dir = f"{opts.out_dir}/current"
+    writer = snapshots.SnapshotWriter(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         current = snapshots.latest_snapshot(spark, table_dir, before=batch_id)
         merged = dedup.merge_latest(current, batch, ["record_id"], ["arrived_at", "arrival_id"])
-        snapshots.write_snapshot(merged, table_dir, batch_id)
+        writer(merged, batch_id)
 
     stream = arrival_stream(spark, tables_dir, opts, source_dir)
     _run(stream.writeStream.foreachBatch(upsert), opts, "current")
@@ -193,8 +194,8 @@ def streaming_scored_counts_by_area(spark: SparkSession, tables_dir: str, model_
         F.count(F.when(F.col("probability") > 0.5, F.lit(1))).alias("n_predicted_positive"),
     )
     table_dir = f"{opts.out_dir}/counts"
-    _run(totals.writeStream.outputMode("complete").foreachBatch(
-        lambda df, batch_id: snapshots.write_snapshot(df, table_dir, batch_id)), opts, "counts")
+    _run(totals.writeStream.outputMode("complete").foreachBatch(snapshots.SnapshotWriter(spark, table_dir)),
+         opts, "counts")
     latest = snapshots.latest_snapshot(spark, table_dir)
     if latest is None:
         return spark.createDataFrame([], "area_code string, n_scored bigint, mean_probability double, "
@@ -226,8 +227,8 @@ def streaming_arrival_counts(spark: SparkSession, tables_dir: str, opts: StreamO
     )
     for name, agg in (("messages", msgs), ("records", recs)):
         table_dir = f"{opts.out_dir}/{name}"
-        _run(agg.writeStream.outputMode("complete").foreachBatch(
-            lambda df, batch_id, t=table_dir: snapshots.write_snapshot(df, t, batch_id)), opts, name)
+        _run(agg.writeStream.outputMode("complete").foreachBatch(snapshots.SnapshotWriter(spark, table_dir)),
+             opts, name)
     m = snapshots.latest_snapshot(spark, f"{opts.out_dir}/messages")
     r = snapshots.latest_snapshot(spark, f"{opts.out_dir}/records")
     if m is None or r is None:

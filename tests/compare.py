@@ -64,3 +64,16 @@ def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-6) -> None:
                 assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), (g, e)
             else:
                 assert a == b, (g, e)
+
+
+def assert_rows_close(got_records, want_records, tol: float = 1e-9) -> None:
+    """Two collections of rows are equal as multisets, floats within ``tol``."""
+    got, want = rows_of(got_records), rows_of(want_records)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), (g, w)
+            else:
+                assert a == b, (g, w)

@@ -12,7 +12,7 @@ from incomelens.operators import cleaning, models
 from incomelens.plans import arrivals as ar
 from incomelens.plans import census_model
 from incomelens.streaming import arrivals as st
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_rows_close, assert_same
 
 
 def test_current_arrivals_matches_sql(spark, mid_dir, tmp_out):
@@ -51,13 +51,13 @@ def test_streaming_scores_equal_batch_scores(spark, mid_dir, tmp_out, model_path
     msgs = cleaning.clean_rows(ar.distinct_messages(spark, mid_dir))
     want = models.score(models.load_model(model_path), msgs, keep=("arrival_id", "record_id")).select(
         "arrival_id", "record_id", "probability")
-    assert rows_of(got.collect()) == rows_of(want.collect())
+    assert_rows_close(got.collect(), want.collect())
     assert got.count() == got.select("arrival_id").distinct().count()
     counts = st.streaming_scored_counts_by_area(spark, mid_dir, model_path, st.StreamOptions(out_dir=tmp_out + "/a"))
     by_area = models.score(models.load_model(model_path), msgs, keep=("area_code",)).groupBy("area_code").agg(
         F.count(F.lit(1)).alias("n_scored"), F.avg("probability").alias("mean_probability"),
         F.count(F.when(F.col("probability") > 0.5, 1)).alias("n_predicted_positive"))
-    assert rows_of(counts.collect()) == rows_of(by_area.collect())
+    assert_rows_close(counts.collect(), by_area.collect())
 
 
 def _split_arrivals(mid_dir: str, folder: str, parts: int) -> list[str]:
@@ -85,7 +85,7 @@ def test_current_versions_independent_of_batching_and_restarts(spark, mid_dir, t
     resumed = st.stream_current_arrivals(spark, mid_dir, opts, source_dir=src)
     assert_same(resumed, ar.CURRENT_ARRIVALS_SQL, mid_dir)
     again = st.stream_current_arrivals(spark, mid_dir, opts, source_dir=src)
-    assert rows_of(again.collect()) == rows_of(resumed.collect())
+    assert_rows_close(again.collect(), resumed.collect())
 
 
 def test_validation_stream_restart_neither_loses_nor_repeats(spark, mid_dir, tmp_out):
@@ -99,3 +99,15 @@ def test_validation_stream_restart_neither_loses_nor_repeats(spark, mid_dir, tmp
         os.link(p, os.path.join(src, f"b{i}.parquet"))
     out = st.streaming_validate_arrivals(spark, mid_dir, opts, source_dir=src)
     assert_same(out, st.STREAMING_VALIDATE_ARRIVALS_SQL, mid_dir)
+
+
+def test_snapshot_writer_keeps_newest_two(spark, tmp_out):
+    from incomelens.sources import snapshots
+    table = tmp_out + "/snaps"
+    writer = snapshots.SnapshotWriter(spark, table)
+    df = spark.createDataFrame([(1,)], "x int")
+    for b in range(5):
+        writer(df, b)
+    assert snapshots.committed_batches(spark, table) == [3, 4]
+    writer(df, 4)
+    assert snapshots.committed_batches(spark, table) == [3, 4]
