@@ -54,12 +54,12 @@ def prefix_sums(stats: DataFrame, group_cols: Sequence[str], order_col: str,
 
     Distributed two-level prefix sum; see the module docstring.
     """
-    spark = stats.sparkSession
-    checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    checkpoint_dir(stats.sparkSession)
     g = list(group_cols)
+    # No fixed partition count: adaptive execution may merge adjacent small
+    # ranges, which keeps every partition a contiguous range in order.
     ranged = (
-        stats.repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in g], F.col(order_col).asc())
+        stats.repartitionByRange(*[F.col(c).asc_nulls_first() for c in g], F.col(order_col).asc())
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )

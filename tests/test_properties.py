@@ -29,7 +29,12 @@ def _pairs_auc(rows, g):
 @given(rows=ROWS)
 def test_grouped_auc_equals_pair_counting(spark, rows):
     df = spark.createDataFrame(rows, "g string, score double, label double").repartition(3)
-    got = {r["g"]: (r["n_rows"], r["n_positive"], r["auc"]) for r in evaluation.grouped_auc(df, ["g"]).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["g"]: (r["n_rows"], r["n_positive"], r["auc"])
+               for r in evaluation.grouped_auc(df, ["g"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g in {r[0] for r in rows}:
         n, p, auc = got[g]
         assert n == sum(1 for r in rows if r[0] == g)

@@ -64,7 +64,12 @@ def test_auc_hot_group_split_over_partitions(spark):
     rows = [("hot", round(rnd.random(), 2), float(rnd.random() < 0.3)) for _ in range(3000)]
     rows += [("cold", round(rnd.random(), 2), float(rnd.random() < 0.5)) for _ in range(40)]
     df = spark.createDataFrame(rows, "g string, score double, label double").repartition(7)
-    got = {r["g"]: r["auc"] for r in evaluation.grouped_auc(df, ["g"]).collect()}
+    # Keep every range partition so the hot group really spans several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["g"]: r["auc"] for r in evaluation.grouped_auc(df, ["g"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for g in ("hot", "cold"):
         pos = [s for gg, s, y in rows if gg == g and y == 1.0]
         neg = [s for gg, s, y in rows if gg == g and y == 0.0]
