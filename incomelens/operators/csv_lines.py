@@ -63,7 +63,7 @@ def classify_lines(lines: DataFrame, n_columns: int = len(EXPORT_COLUMNS)) -> Da
     minimum (one small row per file), not by ordering a whole file in one task.
     """
     base = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "line", F.regexp_replace("line", "\r$", "")
+        "line", F.regexp_replace("line", "\r\\z", "")
     )
     blank = F.col("line") == ""
     junk = F.col("line").startswith("|")
