@@ -163,13 +163,14 @@ def prepare_training(prep: PipelineModel, labelled_rows: DataFrame, params: Trai
 
 
 def fit_classifier(clean_rows: DataFrame, labelled_rows: DataFrame, params: TrainParams = TrainParams(),
-                   spec: FeatureSpec = SALARY_FEATURES) -> PipelineModel:
-    """Fit the preparation on ``clean_rows``, the classifier on ``labelled_rows``.
+                   spec: FeatureSpec = SALARY_FEATURES, prep: PipelineModel | None = None) -> PipelineModel:
+    """Fit the preparation on ``clean_rows`` (unless a fitted ``prep`` is given)
+    and the classifier on ``labelled_rows``.
 
     Returns one ``PipelineModel`` that scores raw rows. ``labelled_rows``
     carries a double ``label``.
     """
-    prep = fit_preparation(clean_rows, spec)
+    prep = prep or fit_preparation(clean_rows, spec)
     scaler, lr = fit_logistic(prepare_training(prep, labelled_rows, params, spec), params, spec.features_col)
     return PipelineModel(stages=[*prep.stages, *([scaler] if scaler else []), lr])
 
