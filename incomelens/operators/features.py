@@ -44,25 +44,19 @@ class FeatureSpec:
     numeric_cols: tuple[str, ...] = FEATURE_NUMERIC_COLUMNS
     handle_invalid: str = "skip"
     features_col: str = "features"
-    max_vocabulary: int = 100_000
 
 
 SALARY_FEATURES = FeatureSpec()
 
 
-def fit_indexer(df: DataFrame, cols: Sequence[str], handle_invalid: str = "error",
-                max_vocabulary: int = 100_000) -> StringIndexerModel:
+def fit_indexer(df: DataFrame, cols: Sequence[str], handle_invalid: str = "error") -> StringIndexerModel:
     """Frequency-ordered vocabularies of ``cols`` in one pass over ``df``."""
-    model = StringIndexer(
+    return StringIndexer(
         inputCols=list(cols),
         outputCols=[index_col(c) for c in cols],
         stringOrderType="frequencyDesc",
         handleInvalid=handle_invalid,
     ).fit(df)
-    for c, labels in zip(cols, model.labelsArray):
-        if len(labels) > max_vocabulary:
-            raise ValueError(f"{c} has {len(labels)} categories, above the limit of {max_vocabulary}")
-    return model
 
 
 def fit_encoder(indexed: DataFrame, cols: Sequence[str]) -> OneHotEncoderModel:
@@ -95,18 +89,7 @@ def fit_preparation(df: DataFrame, spec: FeatureSpec = SALARY_FEATURES) -> Pipel
         outputCol=spec.features_col,
         handleInvalid="error",
     )
-    model = Pipeline(stages=[indexer, encoder, assembler]).fit(df)
-    for c, labels in zip(cats, model.stages[0].labelsArray):
-        if len(labels) > spec.max_vocabulary:
-            raise ValueError(f"{c} has {len(labels)} categories, above the limit of {spec.max_vocabulary}")
-    return model
-
-
-def indexer_of(model: PipelineModel) -> StringIndexerModel:
-    for st in model.stages:
-        if isinstance(st, StringIndexerModel):
-            return st
-    raise ValueError("no StringIndexerModel in the pipeline")
+    return Pipeline(stages=[indexer, encoder, assembler]).fit(df)
 
 
 def vocabularies(model: PipelineModel | StringIndexerModel) -> dict[str, list[str]]:

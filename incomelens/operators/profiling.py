@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 # Upper bound on the distinct values of the column a contingency table pivots
 # on; beyond it the wide table is not a sensible report.
-MAX_PIVOT_VALUES = 10_000
 
 _STATS = ("n", "mean", "stddev", "min", "max")
 
@@ -146,24 +145,12 @@ def crosstab_long(df: DataFrame, row_col: str, col_col: str, count_col: str = "n
     """Contingency table of two columns in long form, zero cells included.
 
     Values compare as stored; NULL becomes the text "null" (as ``crosstab``
-    does). Counts come from one grouped aggregation; the zero cells come from
-    pivoting on the second column, whose distinct values are checked against
-    ``MAX_PIVOT_VALUES`` first. Output: row value, column value, count.
+    does). Counts come from one grouped aggregation. Every value of one column
+    is then paired with every value of the other, which are the cells of the
+    table and so no more than the result. Output: row value, column value, count.
     """
-    cells = df.select(_as_text(row_col).alias("_r"), _as_text(col_col).alias("_c"))
-    counts = cells.groupBy("_r", "_c").agg(F.count(F.lit(1)).alias(count_col))
-    col_values = [r[0] for r in counts.select("_c").distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(col_values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col_col} has more than {MAX_PIVOT_VALUES} distinct values")
-    if not col_values:
-        return counts.select(
-            F.col("_r").alias(row_col), F.col("_c").alias(col_col), F.col(count_col).cast("bigint")
-        )
-    names = [f"_v{i}" for i in range(len(col_values))]
-    wide = counts.groupBy("_r").pivot("_c", col_values).agg(F.first(count_col))
-    wide = wide.toDF("_r", *names)
-    pairs = F.array(
-        *[F.struct(F.lit(v).alias(col_col), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(count_col))
-          for v, n in zip(col_values, names)]
-    )
-    return wide.select(F.col("_r").alias(row_col), F.inline(pairs))
+    cells = df.select(_as_text(row_col).alias(row_col), _as_text(col_col).alias(col_col))
+    counts = cells.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias(count_col))
+    pairs = counts.select(row_col).distinct().crossJoin(counts.select(col_col).distinct())
+    return pairs.join(counts, [row_col, col_col], "left").select(
+        row_col, col_col, F.coalesce(count_col, F.lit(0)).cast("bigint").alias(count_col))

@@ -16,6 +16,7 @@ from incomelens.plans import census_model
 from incomelens.plans.census_profile import clean_train
 from incomelens.plans.sql_fragments import CLEAN_WHERE
 from incomelens.session import scratch_path
+from incomelens.sources import snapshots
 from incomelens.sources.tables import CENSUS_ARRIVALS, read_table
 
 LATEST_ORDER = ("arrived_at", "arrival_id")
@@ -36,17 +37,18 @@ def current_versions(df: DataFrame) -> DataFrame:
 
 
 def current_arrivals(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """The table of current record versions, upserted from the arriving messages.
+    """Upsert the arriving messages into the table of current record versions.
 
-    Messages are merged into a table keyed by record_id (latest by arrived_at,
-    then arrival_id); the table is written to ``table_dir`` and read back. The
-    merge is order- and batch-independent and idempotent, so re-running over
-    the same messages rewrites the same table; the streaming form in
-    ``incomelens.streaming.arrivals`` upserts micro-batch by micro-batch.
+    The messages are merged into what ``table_dir`` already holds, the latest
+    version of a record by arrived_at, then arrival_id, winning. The result is a
+    new version of the table beside the old one and counts once it is complete,
+    so a run that fails changes nothing. Order and batching of the messages do
+    not matter, and merging them again changes nothing.
     """
     table_dir = table_dir or scratch_path(spark, "current-arrivals")
-    current_versions(arrivals(spark, tables_dir)).write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    merged = dedup.merge_latest(snapshots.latest_snapshot(spark, table_dir), arrivals(spark, tables_dir), ["record_id"], LATEST_ORDER)
+    snapshots.write_snapshot(merged, table_dir, max(snapshots.committed_batches(spark, table_dir), default=-1) + 1)
+    return snapshots.latest_snapshot(spark, table_dir)
 
 
 CURRENT_ARRIVALS_SQL = """

@@ -112,18 +112,26 @@ def load_census_exports(spark: SparkSession, tables_dir: str, work_dir: str | No
     return spark.read.parquet(f"{work_dir}/rows")
 
 
-def census_schema_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Column name, inferred type and nullability of the training exports as a
-    CSV read with a header line and type inference sees them.
-
-    The training exports ("survey_*" files) are written as text files and read
-    back with ``spark.read.csv(header=True, inferSchema=True)``; no whitespace
-    option is set, so padded values stay strings unless they parse as numbers.
+def census_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, type and nullability of the columns of the training exports.
+
+    The training exports are the "survey_*" files. Blank and junk lines are
+    skipped and the first other line of a file is its header. A column is "int"
+    when all its non-empty fields are unpadded whole numbers in int range,
+    "double" when all are decimal numbers, padded or not, and else "string".
+    Lines with too few or too many fields count for the columns that they have.
     """
-    work_dir = work_dir or scratch_path(spark, "survey-exports")
     lines = read_table(spark, tables_dir, CENSUS_CSV_LINES).where(F.col("file_name").startswith("survey_"))
-    write_export_files(lines, work_dir)
-    df = spark.read.csv(f"{work_dir}/*/*", header=True, inferSchema=True)
-    rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column string, data_type string, nullable boolean")
+    fields = csv_lines.classify_lines(lines).where("kind IN ('header', 'data', 'malformed')").select(
+        "file_name", "kind", F.posexplode("fields").alias("at", "field"))
+    value = csv_lines.unquote(F.col("field"))
+    columns = fields.where("kind = 'header'").groupBy("at").agg(
+        F.min_by(F.regexp_replace(value, "^\ufeff", ""), "file_name").alias("column"))
+    whole = value.rlike("^[+-]?[0-9]+$") & value.try_cast("int").isNotNull()
+    decimal = value.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+    types = fields.where((F.col("kind") != "header") & (value != "")).groupBy("at").agg(
+        F.when(F.every(whole), "int").when(F.every(decimal), "double").otherwise("string").alias("data_type"))
+    return columns.join(types, "at", "left").select(
+        (F.col("at") + 1).alias("position"), "column", F.coalesce("data_type", F.lit("string")).alias("data_type"),
+        F.lit(True).alias("nullable"))
 

@@ -306,41 +306,36 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_path: str |
 
 
 def evaluate_refit_on_test(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Evaluation with the preparation refitted on the holdout rows, to show its effect.
-
-    The saved classifier's weights are applied to features laid out by a
-    preparation fitted on the holdout table. When the refitted layout has a
-    different width the model cannot score it and the row says so (auc NULL);
-    when widths agree, the AUC shows what reordered vocabularies do to the
-    weights. Output: preparation ("train" or "test_refit"), n_rows, auc, width,
-    model_width.
+    """ROC AUC per split when each table is encoded with vocabularies of its own.
+
+    A value takes the saved model's weight at its position in its column's
+    block, whichever value had that position in training; positions beyond the
+    block and the last value of a vocabulary weigh 0. So every clean row is
+    scored, whatever the widths. Output: split, n_rows, auc.
     """
     if model_path is None:
         model_path = scratch_path(spark, "salary-model")
         models.save_model(train_model(spark, tables_dir, TrainParams(REG_PARAM)), model_path)
     model = models.load_model(model_path)
-    lr = models.classifier_of(model)
-    test = clean_test(spark, tables_dir)
-    honest = _scored_labelled(model, test)
-    honest_auc = evaluation.grouped_auc(honest.withColumn("preparation", F.lit("train")), ["preparation"],
-                                        score_col="margin")
-    refit = features.fit_preparation(test)
-    width = len(features.layout(refit))
-    widths = F.lit(width).alias("width"), F.lit(lr.numFeatures).alias("model_width")
-    if width == lr.numFeatures:
-        refitted = refit.transform(labelled(test))
-        scaler = models.scaler_of(model)
-        scored = lr.transform(scaler.transform(refitted) if scaler else refitted).select(
-            "label", F.lit("test_refit").alias("preparation"),
-            vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
-        )
-        refit_auc = evaluation.grouped_auc(scored, ["preparation"], score_col="margin").select(
-            "preparation", "n_rows", "auc")
-    else:
-        refit_auc = labelled(test).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit("test_refit").alias("preparation"), "n_rows", F.lit(None).cast("double").alias("auc"))
-    return honest_auc.select("preparation", "n_rows", "auc").unionByName(refit_auc).select(
-        "preparation", "n_rows", "auc", *widths)
+    (_, _, intercept), *slots = models.coefficients(model)
+    weights: dict[str, list[float]] = {}
+    for (_, column, _), (_, _, w) in zip(features.layout(models.preparation_of(model)), slots):
+        weights.setdefault(column, []).append(w)
+
+    def scored(rows: DataFrame, split: str) -> DataFrame:
+        categories = list(features.SALARY_FEATURES.category_cols)
+        indexer = features.fit_indexer(rows, categories)
+        margin = F.lit(intercept)
+        for c in features.SALARY_FEATURES.numeric_cols:
+            margin += F.col(c) * weights[c][0]
+        for c, values in zip(categories, indexer.labelsArray):
+            at = F.col(features.index_col(c)).cast("int")
+            own = F.array(*[F.lit(w) for w in weights.get(c, [])[: len(values) - 1]]).cast("array<double>")
+            margin += F.coalesce(F.get(own, at), F.lit(0.0))
+        return indexer.transform(labelled(rows)).select("label", margin.alias("margin"), F.lit(split).alias("split"))
+
+    both = scored(clean_train(spark, tables_dir), "train").unionByName(scored(clean_test(spark, tables_dir), "test"))
+    return evaluation.grouped_auc(both, ["split"], score_col="margin").select("split", "n_rows", "auc")
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

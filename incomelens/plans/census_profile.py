@@ -573,7 +573,7 @@ REQUIRED_COLUMNS = (
     "relationship", "sex", "hours_per_week", "native_country", "salary",
 )
 NUMERIC_REQUIRED = ("age", "education_num", "hours_per_week")
-_NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
 
 def schema_checks(schema: T.StructType) -> list[tuple[str, bool, str | None, bool]]:

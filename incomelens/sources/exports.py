@@ -35,7 +35,7 @@ def write_export_files(lines: DataFrame, out_dir: str, single_file: bool = True)
         laid_out.sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.partitionBy("file_name")
-        .text(out_dir)
+        .text(out_dir, lineSep="\n")
     )
     return out_dir
 
@@ -43,10 +43,9 @@ def write_export_files(lines: DataFrame, out_dir: str, single_file: bool = True)
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read export files under ``path`` as (file_name, line_no, line), numbering from 1.
 
-    The text reader drops the line terminator (\\n, \\r\\n or \\r), so a final
-    carriage return does not survive.
+    Only a line feed ends a line; carriage returns stay in it.
     """
-    raw = spark.read.schema("value string, file_name string").text(path).select(
+    raw = spark.read.schema("value string, file_name string").text(path, lineSep="\n").select(
         F.col("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -35,50 +35,23 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed snapshot (older than ``before`` when given), or None."""
-    batches = [b for b in committed_batches(spark, table_dir) if before is None or b < before]
+def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest committed snapshot, or None."""
+    batches = committed_batches(spark, table_dir)
     if not batches:
         return None
     return spark.read.parquet(snapshot_path(table_dir, batches[-1]))
 
 
-def write_snapshot(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(snapshot_path(table_dir, batch_id))
-
-
-class SnapshotWriter:
-    """Writes a full snapshot per micro-batch and keeps only the newest few.
-
-    Only snapshots this writer wrote itself are removed, and always the
-    newest ``keep`` survive, so a replayed batch can still read the snapshot
-    before it. Snapshots left by earlier runs are never touched.
-    """
+def write_snapshot(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(snapshot_path(table_dir, batch_id))
 
-    def __init__(self, spark: SparkSession, table_dir: str, keep: int = 2):
-        self.spark = spark
-        self.table_dir = table_dir
-        self.keep = max(2, keep)
-        self._written: list[int] = []
 
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        write_snapshot(df, self.table_dir, batch_id)
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        self._written.sort()
-        while len(self._written) > self.keep:
-            self._remove(self._written.pop(0))
-
-    def _remove(self, batch_id: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(snapshot_path(self.table_dir, batch_id))
-        path.getFileSystem(conf).delete(path, True)
-
-
-def read_all_batches(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
-    """Union of every committed per-batch folder (append-style sinks)."""
-    batches = committed_batches(spark, table_dir)
+def read_all_batches(spark: SparkSession, table_dir: str, schema: StructType | str,
+                     before: int | None = None) -> DataFrame:
+    """Union of every committed per-batch folder (of batches before ``before`` when given)."""
+    batches = [b for b in committed_batches(spark, table_dir) if before is None or b < before]
     if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[snapshot_path(table_dir, b) for b in batches])
+    folders = [snapshot_path(table_dir, b) for b in batches]
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*folders).drop("batch")

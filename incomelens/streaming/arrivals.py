@@ -3,17 +3,17 @@
 Every job reads the arrivals table as a file stream, keeps its progress in a
 checkpoint folder and writes its sinks so that a replayed micro-batch rewrites
 exactly what it wrote before; a restart after a stop therefore neither loses
-nor repeats messages. Redelivered copies (same arrival_id, identical rows,
-hence the same arrived_at) are dropped with ``dropDuplicatesWithinWatermark``
-on arrived_at: de-duplication state is kept for ``lateness`` past a message's
-arrival and then evicted, so state stays bounded however long the stream
-runs. Jobs return a batch DataFrame over their sinks once the stream has
+nor repeats messages. However late a message is, it counts. Redelivered copies
+are identical rows and so share their arrival day: each micro-batch drops the
+ids that earlier ones stored under the days that it holds, and the stream keeps
+no state. Jobs return a batch DataFrame over their sinks once the stream has
 processed everything available (``trigger(availableNow=True)``); pass
 ``trigger`` to run continuously instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -28,15 +28,12 @@ from incomelens.session import scratch_path
 from incomelens.sources import snapshots
 from incomelens.sources.tables import CENSUS_ARRIVALS, read_table
 
-DEFAULT_LATENESS = "30 days"
-
 
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a streaming job keeps its sinks and progress, and how it triggers."""
 
     out_dir: str
-    lateness: str = DEFAULT_LATENESS
     max_files_per_trigger: int | None = None
     available_now: bool = True
     processing_time: str | None = None
@@ -65,9 +62,28 @@ def arrival_stream(spark: SparkSession, tables_dir: str, opts: StreamOptions,
     return reader.parquet(path)
 
 
-def distinct_messages(stream: DataFrame, lateness: str) -> DataFrame:
-    """Drop redelivered copies: one row per arrival_id within the lateness bound."""
-    return stream.withWatermark("arrived_at", lateness).dropDuplicatesWithinWatermark(["arrival_id"])
+def _each_message_once(spark: SparkSession, opts: StreamOptions, handle: Callable[[DataFrame, int], None]):
+    """A micro-batch function that gives ``handle`` the messages no earlier batch had.
+
+    Their ids are stored by arrival day, so only the days of a batch are read
+    back. A replayed batch leaves its own ids out of the comparison and hence
+    gets the same messages again.
+    """
+    seen_dir = f"{opts.out_dir}/_message_ids"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.dropDuplicates(["arrival_id"]).withColumn("_day", utc_day("arrived_at")).persist()
+        days = [r["_day"] for r in messages.select("_day").distinct().collect()]
+        seen = snapshots.read_all_batches(spark, seen_dir, "arrival_id bigint, _day date", before=batch_id)
+        fresh = messages.join(seen.where(F.col("_day").isin(days)), ["arrival_id", "_day"], "left_anti").persist()
+        try:
+            handle(fresh.select(*batch.columns), batch_id)
+            snapshots.write_snapshot(fresh.select("arrival_id", "_day"), seen_dir, batch_id, ("_day",))
+        finally:
+            fresh.unpersist()
+            messages.unpersist()
+
+    return run
 
 
 def _run(writer, opts: StreamOptions, name: str) -> None:
@@ -87,26 +103,23 @@ def _run(writer, opts: StreamOptions, name: str) -> None:
 
 def stream_current_arrivals(spark: SparkSession, tables_dir: str, opts: StreamOptions | None = None,
                             source_dir: str | None = None) -> DataFrame:
-    """Upsert every micro-batch into the table of current record versions.
+    """The table of current record versions, fed by every micro-batch.
 
-    Batch n merges its messages into the snapshot of the last committed batch
-    (latest per record_id by arrived_at, then arrival_id) and writes snapshot
-    n; the merge is idempotent and order-independent, so a replay after a
-    restart writes the same table.
+    A batch appends the latest version of each of its records; reading merges
+    the batches, latest per record_id by arrived_at, then arrival_id. The merge
+    does not depend on order or batching, and a replayed batch rewrites its own
+    rows.
     """
     opts = _options(spark, opts, "current-arrivals-stream")
-    table_dir = f"{opts.out_dir}/current"
-    writer = snapshots.SnapshotWriter(spark, table_dir)
+    order = ["arrived_at", "arrival_id"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = snapshots.latest_snapshot(spark, table_dir, before=batch_id)
-        merged = dedup.merge_latest(current, batch, ["record_id"], ["arrived_at", "arrival_id"])
-        writer(merged, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        snapshots.write_snapshot(dedup.latest_per_key(batch, ["record_id"], order), f"{opts.out_dir}/versions", batch_id)
 
     stream = arrival_stream(spark, tables_dir, opts, source_dir)
-    _run(stream.writeStream.foreachBatch(upsert), opts, "current")
-    latest = snapshots.latest_snapshot(spark, table_dir)
-    return latest if latest is not None else spark.createDataFrame([], stream.schema)
+    _run(stream.writeStream.foreachBatch(append), opts, "current")
+    versions = snapshots.read_all_batches(spark, f"{opts.out_dir}/versions", stream.schema)
+    return dedup.latest_per_key(versions, ["record_id"], order)
 
 
 # ---------------------------------------------------------------- validation and scoring
@@ -127,8 +140,8 @@ def streaming_validate_arrivals(spark: SparkSession, tables_dir: str, opts: Stre
         finally:
             tagged.unpersist()
 
-    stream = distinct_messages(arrival_stream(spark, tables_dir, opts, source_dir), opts.lateness)
-    _run(stream.writeStream.foreachBatch(route), opts, "validate")
+    stream = arrival_stream(spark, tables_dir, opts, source_dir)
+    _run(stream.writeStream.foreachBatch(_each_message_once(spark, opts, route)), opts, "validate")
     cols = ["arrival_id", "record_id", "status", "bad_columns"]
     schema = cleaning.with_status(stream).select(*cols).schema
     parts = [snapshots.read_all_batches(spark, f"{opts.out_dir}/{s}", schema) for s in
@@ -166,8 +179,8 @@ def streaming_score_arrivals(spark: SparkSession, tables_dir: str, model_path: s
         finally:
             tagged.unpersist()
 
-    stream = distinct_messages(arrival_stream(spark, tables_dir, opts, source_dir), opts.lateness)
-    _run(stream.writeStream.foreachBatch(score_batch), opts, "score")
+    stream = arrival_stream(spark, tables_dir, opts, source_dir)
+    _run(stream.writeStream.foreachBatch(_each_message_once(spark, opts, score_batch)), opts, "score")
     schema = "arrival_id bigint, record_id bigint, area_code string, margin double, probability double, " \
              "prediction double"
     return snapshots.read_all_batches(spark, f"{opts.out_dir}/scores", schema).select(
@@ -180,27 +193,25 @@ def streaming_scored_counts_by_area(spark: SparkSession, tables_dir: str, model_
     """Running totals per survey area of scored messages: n_scored,
     mean_probability, n_predicted_positive.
 
-    A streaming aggregation over the scored distinct clean messages; its
-    state is one row per area, and every trigger writes the full (small)
-    result as a snapshot.
+    Each micro-batch appends its own totals, one row per area, and reading adds
+    them up.
     """
     opts = _options(spark, opts, "scored-counts")
     model = _model(spark, tables_dir, model_path)
-    stream = distinct_messages(arrival_stream(spark, tables_dir, opts, source_dir), opts.lateness)
-    scored = models.score(model, cleaning.clean_rows(stream), keep=("area_code",))
-    totals = scored.groupBy("area_code").agg(
-        F.count(F.lit(1)).alias("n_scored"),
-        F.avg("probability").alias("mean_probability"),
-        F.count(F.when(F.col("probability") > 0.5, F.lit(1))).alias("n_predicted_positive"),
-    )
-    table_dir = f"{opts.out_dir}/counts"
-    _run(totals.writeStream.outputMode("complete").foreachBatch(snapshots.SnapshotWriter(spark, table_dir)),
-         opts, "counts")
-    latest = snapshots.latest_snapshot(spark, table_dir)
-    if latest is None:
-        return spark.createDataFrame([], "area_code string, n_scored bigint, mean_probability double, "
-                                         "n_predicted_positive bigint")
-    return latest
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        scored = models.score(model, cleaning.clean_rows(batch), keep=("area_code",))
+        totals = scored.groupBy("area_code").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("probability").alias("total"),
+            F.count(F.when(F.col("probability") > 0.5, F.lit(1))).alias("n_positive"))
+        snapshots.write_snapshot(totals, f"{opts.out_dir}/counts", batch_id)
+
+    stream = arrival_stream(spark, tables_dir, opts, source_dir)
+    _run(stream.writeStream.foreachBatch(_each_message_once(spark, opts, count)), opts, "counts")
+    totals = snapshots.read_all_batches(spark, f"{opts.out_dir}/counts", "area_code string, n bigint, total double, n_positive bigint")
+    return totals.groupBy("area_code").agg(
+        F.sum("n").alias("n_scored"), (F.sum("total") / F.sum("n")).alias("mean_probability"),
+        F.sum("n_positive").alias("n_predicted_positive"))
 
 
 # ---------------------------------------------------------------- counts
@@ -210,32 +221,20 @@ def streaming_arrival_counts(spark: SparkSession, tables_dir: str, opts: StreamO
     """Running counts per survey area and interview day (UTC): n_messages,
     n_records, last_arrived_at.
 
-    Two streaming aggregations share the source: messages per (area, day)
-    after dropping redeliveries, and distinct records per (area, day) after
-    dropping repeated (area, day, record) versions. Each keeps one state row
-    per (area, day) and writes its full result per trigger; the job joins the
-    two small results.
+    Every message is stored once; both counts come from that one table.
     """
     opts = _options(spark, opts, "arrival-counts")
-    base = arrival_stream(spark, tables_dir, opts, source_dir).withColumn("day", utc_day("event_time"))
-    msgs = distinct_messages(base, opts.lateness).groupBy("area_code", "day").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.max("arrived_at").alias("last_arrived_at"))
-    recs = (
-        base.withWatermark("arrived_at", opts.lateness)
-        .dropDuplicatesWithinWatermark(["area_code", "day", "record_id"])
-        .groupBy("area_code", "day").agg(F.count(F.lit(1)).alias("n_records"))
-    )
-    for name, agg in (("messages", msgs), ("records", recs)):
-        table_dir = f"{opts.out_dir}/{name}"
-        _run(agg.writeStream.outputMode("complete").foreachBatch(snapshots.SnapshotWriter(spark, table_dir)),
-             opts, name)
-    m = snapshots.latest_snapshot(spark, f"{opts.out_dir}/messages")
-    r = snapshots.latest_snapshot(spark, f"{opts.out_dir}/records")
-    if m is None or r is None:
-        return spark.createDataFrame([], "area_code string, day date, n_messages bigint, n_records bigint, "
-                                         "last_arrived_at timestamp")
-    return m.join(r, on=["area_code", "day"], how="inner").select(
-        "area_code", "day", "n_messages", "n_records", "last_arrived_at")
+    kept = ["area_code", "event_time", "record_id", "arrived_at"]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        snapshots.write_snapshot(batch.select(*kept), f"{opts.out_dir}/messages", batch_id)
+
+    stream = arrival_stream(spark, tables_dir, opts, source_dir)
+    _run(stream.writeStream.foreachBatch(_each_message_once(spark, opts, store)), opts, "messages")
+    messages = snapshots.read_all_batches(spark, f"{opts.out_dir}/messages", stream.select(*kept).schema)
+    return messages.groupBy("area_code", utc_day("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.countDistinct("record_id").alias("n_records"),
+        F.max("arrived_at").alias("last_arrived_at"))
 
 
 def windowed_counts_with_watermark(spark: SparkSession, tables_dir: str, lateness: str = "6 hours",

@@ -101,13 +101,35 @@ def test_validation_stream_restart_neither_loses_nor_repeats(spark, mid_dir, tmp
     assert_same(out, st.STREAMING_VALIDATE_ARRIVALS_SQL, mid_dir)
 
 
-def test_snapshot_writer_keeps_newest_two(spark, tmp_out):
-    from incomelens.sources import snapshots
-    table = tmp_out + "/snaps"
-    writer = snapshots.SnapshotWriter(spark, table)
-    df = spark.createDataFrame([(1,)], "x int")
-    for b in range(5):
-        writer(df, b)
-    assert snapshots.committed_batches(spark, table) == [3, 4]
-    writer(df, 4)
-    assert snapshots.committed_batches(spark, table) == [3, 4]
+def _oldest_last(mid_dir, folder, n):
+    """The arrivals by arrival time in ``n`` files, the oldest read last."""
+    table = pq.read_table(os.path.join(mid_dir, "census_arrivals.parquet")).sort_by([("arrived_at", "descending")])
+    os.makedirs(folder)
+    step = -(-table.num_rows // n)
+    for i in range(n):
+        path = os.path.join(folder, f"{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (st.streaming_validate_arrivals, st.STREAMING_VALIDATE_ARRIVALS_SQL),
+    (st.streaming_arrival_counts, st.STREAMING_ARRIVAL_COUNTS_SQL),
+    (st.stream_current_arrivals, ar.CURRENT_ARRIVALS_SQL),
+])
+def test_streams_keep_messages_however_late(spark, mid_dir, tmp_out, job, sql):
+    _oldest_last(mid_dir, tmp_out + "/late", 4)
+    opts = st.StreamOptions(out_dir=tmp_out + "/sink", max_files_per_trigger=1)
+    assert_same(job(spark, mid_dir, opts, source_dir=tmp_out + "/late"), sql, mid_dir)
+
+
+def test_current_arrivals_merges_into_the_table(spark, mid_dir, tmp_out):
+    table = pq.read_table(os.path.join(mid_dir, "census_arrivals.parquet"))
+    half = table.num_rows // 2
+    for name, part in (("one", table.slice(half)), ("two", table.slice(0, half))):
+        os.makedirs(os.path.join(tmp_out, name))
+        pq.write_table(part, os.path.join(tmp_out, name, "census_arrivals.parquet"))
+        merged = ar.current_arrivals(spark, os.path.join(tmp_out, name), table_dir=tmp_out + "/table")
+    assert_same(merged, ar.CURRENT_ARRIVALS_SQL, mid_dir)
+    again = ar.current_arrivals(spark, os.path.join(tmp_out, "one"), table_dir=tmp_out + "/table")
+    assert_same(again, ar.CURRENT_ARRIVALS_SQL, mid_dir)

@@ -59,7 +59,6 @@ def test_refitting_on_holdout_reorders_weights(spark, tmp_out):
     test = _rows(10_000, 600, ["C", "C", "C", "B", "B", "A"], 2)
     spark.createDataFrame(train, CENSUS_DDL).write.parquet(os.path.join(folder, "census_train.parquet"))
     spark.createDataFrame(test, CENSUS_DDL).write.parquet(os.path.join(folder, "census_test.parquet"))
-    out = {r["preparation"]: r for r in cm.evaluate_refit_on_test(spark, folder).collect()}
-    assert out["train"]["width"] == out["train"]["model_width"]
-    assert out["train"]["n_rows"] == out["test_refit"]["n_rows"] == 600
-    assert out["test_refit"]["auc"] < out["train"]["auc"] - 0.05
+    out = {r["split"]: r for r in cm.evaluate_refit_on_test(spark, folder).collect()}
+    assert out["train"]["n_rows"] == out["test"]["n_rows"] == 600
+    assert out["test"]["auc"] < out["train"]["auc"] - 0.05

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def test_spelling_variants_share_a_canonical_form(spark, mid_dir):
     groups = {}
     for r in out:
         groups.setdefault((r["column"], r["canonical"]), set()).add(r["value"])
-        assert r["canonical"] == r["value"].strip().casefold() or "́" in r["value"] or True
+        assert r["canonical"] == unicodedata.normalize("NFC", r["value"].strip()).casefold()
     assert all(len(v) >= 2 for v in groups.values())
 
 
