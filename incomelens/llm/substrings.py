@@ -5,7 +5,8 @@ the smallest hash among its runs of a few words. Consecutive windows with the
 same minimiser travel together, as one packed string, to the bucket that the
 minimiser names, so equal windows meet in one bucket while a word travels
 about three times and not once per window. Each bucket finds the windows that
-an earlier document holds by sorting them and comparing their words.
+an earlier document holds by sorting them and comparing their words. Runs that
+several documents of one task hold travel once, and crowded buckets are split.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from incomelens.llm.text import plain, portions, rolling, word_hashes
+from incomelens.session import scratch_path
 from incomelens.sources.tables import read_table
 
 WINDOW = 13
@@ -65,33 +67,134 @@ def super_windows(data: bytes, first_words: np.ndarray, window: int) -> tuple[np
     return key[first], first, ending - first + 1, starts[first], ends[ending + window - 1]
 
 
+def held_earlier(texts: list[bytes], docs: list[int], known: dict[bytes, int]) -> np.ndarray:
+    """Which of ``texts`` a document with a smaller id holds as well, as far as this task has seen.
+
+    ``known`` remembers, from call to call, the texts that several documents
+    hold, each with its smallest document.
+    """
+    least: dict[bytes, int] = {}
+    shared = set()
+    for text, doc in zip(texts, docs):
+        first = least.setdefault(text, doc)
+        if first != doc:
+            shared.add(text)
+            least[text] = min(first, doc)
+    for text in shared:
+        known[text] = min(known.get(text, least[text]), least[text])
+    return np.array([known.get(text, doc) < doc for text, doc in zip(texts, docs)], bool)
+
+
+def _merge(doc: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pd.DataFrame:
+    """Spans as rows, those of one document that touch or overlap their predecessor joined to it."""
+    order = np.lexsort((first, doc))
+    doc, first, stop = doc[order], first[order], stop[order]
+    fresh = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (first[1:] > stop[:-1]))[: len(doc)])
+    last = np.append(fresh[1:], len(doc))[: len(fresh)] - 1
+    return pd.DataFrame({"doc_id": doc[fresh], "first": first[fresh], "stop": stop[last]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """Runs of windows that have to travel, and spans that an earlier document of the same task covers.
+
+    Yields minimisers, documents, first words and texts of runs, and the spans.
+    A run that many documents hold leaves a task about once, not once per document.
+    """
+    known: dict[bytes, int] = {}
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        texts = [plain(x) for x in batch.column(1).to_pylist()]
+        for a, b in portions([len(x) for x in texts], _CHUNK):
+            some = [i for i in range(a, b) if texts[i].count(b" ") >= window - 1]
+            if not some:
+                continue
+            data = b" ".join(texts[i] for i in some)
+            words = np.cumsum([0] + [texts[i].count(b" ") + 1 for i in some])
+            key, first, n, left, right = super_windows(data, words, window)
+            text_of = np.searchsorted(words, first, "right") - 1
+            doc, at = ids[some][text_of], first - words[text_of]
+            runs = [data[x:y] for x, y in zip(left.tolist(), right.tolist())]
+            held = held_earlier(runs, doc.tolist(), known)
+            spans = _merge(doc[held], at[held], (at + n + window - 1)[held])
+            go = np.flatnonzero(~held)
+            yield key[go], doc[go], at[go], [runs[i] for i in go.tolist()], spans
+
+
+def _weigh(window: int, buckets: int):
+    """Map batches of (doc_id, text) to the bytes that each bucket will get from them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, _, _, runs, _ in _runs(batches, window):
+            bucket, of = np.unique((key % np.uint64(buckets)).astype(np.int64), return_inverse=True)
+            size = np.bincount(of, [len(x) for x in runs], len(bucket)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(size)], ["bucket", "size"])
+
+    return run
+
+
+def _bundles(bucket: np.ndarray, doc: np.ndarray, at: np.ndarray, runs: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    """One packed string of runs for each bucket."""
+    press = zstandard.ZstdCompressor(level=3)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for own in np.split(order, cuts[1:]) if len(order) else ():
+        head = np.array([len(own)], "<i8").tobytes() + doc[own].astype("<i8").tobytes() + at[own].astype("<i4").tobytes()
+        yield int(bucket[own[0]]), press.compress(head + b"\n".join([runs[i] for i in own.tolist()]))
+
+
+def _windows(packed: bytes, window: int) -> tuple:
+    """Document, first word, hash, first and last byte of every window in a packed string, and its texts."""
+    raw = zstandard.decompress(packed)
+    n = int(np.frombuffer(raw, "<i8", 1)[0])
+    doc, at, body = np.frombuffer(raw, "<i8", n, 8), np.frombuffer(raw, "<i4", n, 8 + 8 * n).astype(np.int64), raw[8 + 12 * n :]
+    starts, ends, words = word_hashes(body.replace(b"\n", b" "))
+    run_of = np.searchsorted(np.flatnonzero(np.frombuffer(body, np.uint8) == 10), starts)
+    hashes = rolling(words, window)
+    keep = np.flatnonzero(run_of[: len(hashes)] == run_of[window - 1 :])
+    of = run_of[keep]
+    return doc[of], at[of] + keep - np.searchsorted(run_of, of), hashes[keep], starts[keep], ends[keep + window - 1], body
+
+
+_PACKED = "bucket long, part long, packed binary, doc_id long, first long, stop long"
+
+
+def _rows(bucket: list[int], part: list[int], packed: list[bytes], spans: pd.DataFrame, buckets: int) -> pa.RecordBatch:
+    """Packed strings, then spans found already, which go to any bucket since nothing compares them."""
+    none, more = [0] * len(packed), [None] * len(spans)
+    columns = {
+        "bucket": pa.array(bucket + (spans["doc_id"] % buckets).tolist(), pa.int64()),
+        "part": pa.array(part + [0] * len(spans), pa.int64()),
+        "packed": pa.array(packed + more, pa.binary()),
+    }
+    return pa.RecordBatch.from_pydict(columns | {c: pa.array(none + spans[c].tolist(), pa.int64()) for c in spans.columns})
+
+
 def _pack(window: int, buckets: int):
     """Map batches of (doc_id, text) to one packed string per bucket and portion."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
+        for key, doc, at, runs, spans in _runs(batches, window):
+            made = list(_bundles((key % np.uint64(buckets)).astype(np.int64), doc, at, runs))
+            yield _rows([b for b, _ in made], [0] * len(made), [x for _, x in made], spans, buckets)
+
+    return run
+
+
+def _split(window: int, buckets: int):
+    """Deal the windows of crowded buckets one by one into ``parts`` by their own hash; pass on all else."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            texts = [plain(x) for x in batch.column(1).to_pylist()]
-            for a, b in portions([len(x) for x in texts], _CHUNK):
-                some = [i for i in range(a, b) if texts[i].count(b" ") >= window - 1]
-                if not some:
-                    continue
-                data = b" ".join(texts[i] for i in some)
-                words = np.cumsum([0] + [texts[i].count(b" ") + 1 for i in some])
-                key, first, n, left, right = super_windows(data, words, window)
-                text_of = np.searchsorted(words, first, "right") - 1
-                doc, at = ids[some][text_of], first - words[text_of]
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-                packed = []
-                for lo, hi in zip(cuts, [*cuts[1:], len(order)]):
-                    own = order[lo:hi]
-                    body = b"\n".join([data[x:y] for x, y in zip(left[own].tolist(), right[own].tolist())])
-                    head = np.array([len(own)], "<i8").tobytes() + doc[own].astype("<i8").tobytes() + at[own].astype("<i4").tobytes()
-                    packed.append(press.compress(head + body))
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), pa.array(packed, pa.binary())], ["bucket", "packed"])
+            crowded = batch.column("parts").is_valid().to_numpy(zero_copy_only=False) & batch.column("packed").is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(~crowded)).drop_columns(["parts"])
+            for row in batch.filter(pa.array(crowded)).to_pylist():
+                doc, at, hashes, left, right, body = _windows(row["packed"], window)
+                texts = [body[x:y] for x, y in zip(left.tolist(), right.tolist())]
+                held = held_earlier(texts, doc.tolist(), known)
+                go = np.flatnonzero(~held)
+                made = list(_bundles((hashes[go] % np.uint64(row["parts"])).astype(np.int64), doc[go], at[go], [texts[i] for i in go.tolist()]))
+                yield _rows([row["bucket"]] * len(made), [b for b, _ in made], [x for _, x in made], _merge(doc[held], at[held], at[held] + window), buckets)
 
     return run
 
@@ -100,65 +203,52 @@ def _earlier(window: int):
     """Find, in one bucket, the words covered by windows that start in an earlier document."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        docs, ats, bodies = [], [], []
-        for packed in group["packed"]:
-            raw = zstandard.decompress(packed)
-            n = int(np.frombuffer(raw, "<i8", 1)[0])
-            docs.append(np.frombuffer(raw, "<i8", n, 8))
-            ats.append(np.frombuffer(raw, "<i4", n, 8 + 8 * n))
-            bodies.append(raw[8 + 12 * n :])
-        doc, at = np.concatenate(docs), np.concatenate(ats).astype(np.int64)
-        runs, hashes, lefts, rights, parts, base = [], [], [], [], [], 0
-        for k, body in enumerate(bodies):
-            marks = np.frombuffer(body, np.uint8)
-            starts, ends, h = word_hashes(body.replace(b"\n", b" "))
-            breaks = np.flatnonzero(marks == 10)
-            run_of = np.searchsorted(breaks, starts)
-            w = rolling(h, window)
-            keep = np.flatnonzero(run_of[: len(w)] == run_of[window - 1 :])
-            runs.append(run_of[keep] + base)
-            hashes.append(w[keep])
-            lefts.append(starts[keep])
-            rights.append(ends[keep + window - 1])
-            parts.append(np.full(len(keep), k, np.int32))
-            base += len(breaks) + 1
-        run_of, h = np.concatenate(runs), np.concatenate(hashes)
-        left, right, part = np.concatenate(lefts), np.concatenate(rights), np.concatenate(parts)
-        order = np.lexsort((doc[run_of], h))
+        done = group.loc[group["packed"].isna(), ["doc_id", "first", "stop"]]
+        found = [_windows(x, window) for x in group["packed"].dropna()]
+        if not found:
+            return done
+        doc, at, h, left, right = (np.concatenate([x[i] for x in found]) for i in range(5))
+        part = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+        order = np.lexsort((doc, h))
         same = h[order][1:] == h[order][:-1]
         again = order[np.append(same, False) | np.append(False, same)]
         seen: dict[bytes, int] = {}
         hit = np.zeros(len(again), bool)
         last = None
-        for i, (x, k, lo, hi, d) in enumerate(zip(h[again].tolist(), part[again].tolist(), left[again].tolist(), right[again].tolist(), doc[run_of[again]].tolist())):
+        for i, (x, k, lo, hi, d) in enumerate(zip(*(y[again].tolist() for y in (h, part, left, right, doc)))):
             if x != last:
                 seen, last = {}, x
-            hit[i] = seen.setdefault(bodies[k][lo:hi], d) < d
-        found = np.sort(again[hit])
-        first_of_run = np.flatnonzero(np.diff(run_of, prepend=-1))
-        word = at[run_of[found]] + found - first_of_run[run_of[found]]
-        who = doc[run_of[found]]
-        fresh = np.ones(len(found), bool)
-        fresh[1:] = (np.diff(found) != 1) | (np.diff(run_of[found]) != 0)
-        start = np.flatnonzero(fresh)
-        end = np.append(start[1:], len(found)) - 1
-        return pd.DataFrame({"doc_id": who[start], "first": word[start], "stop": word[end] + window} if len(found) else {"doc_id": [], "first": [], "stop": []})
+            hit[i] = seen.setdefault(found[k][5][lo:hi], d) < d
+        hits = again[hit]
+        return pd.concat([done, _merge(doc[hits], at[hits], at[hits] + window)])
 
     return run
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = _BUCKET_BYTES) -> DataFrame:
     """Word spans (doc_id, first, stop) that windows of earlier documents cover.
 
     Earlier means a smaller ``doc_id``, which has to be unique. Null texts have
     no words and texts shorter than a window have no spans. Spans of one
     document can touch or overlap.
+
+    Buckets get about ``bucket_bytes`` each. Common words can make one minimiser
+    much more frequent than others; a bucket that would get over four times as
+    much is split by the hash of the whole window.
     """
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * spread, 3 * size // _BUCKET_BYTES)
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pack(window, buckets), "bucket long, packed binary")
-    return packed.groupBy("bucket").applyInPandas(_earlier(window), "doc_id long, first long, stop long")
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * size // bucket_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # As a written table, its size is known: Spark broadcasts it if small and shuffles otherwise.
+    crowded = scratch_path(spark, "crowded-buckets")
+    (
+        texts.mapInArrow(_weigh(window, buckets), "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+        .where(F.col("size") > 4 * bucket_bytes).select("bucket", F.ceil(4 * F.col("size") / bucket_bytes).alias("parts"))
+        .write.parquet(crowded)
+    )
+    packed = texts.mapInArrow(_pack(window, buckets), _PACKED).join(spark.read.parquet(crowded), "bucket", "left")
+    return packed.mapInArrow(_split(window, buckets), _PACKED).groupBy("bucket", "part").applyInPandas(_earlier(window), "doc_id long, first long, stop long")
 
 
 def _left_over(text: str, spans: list[dict]) -> tuple[str, int]:
