@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from incomelens.llm.text import plain, portions, rolling, word_hashes
-from incomelens.session import scratch_path
 from incomelens.sources.tables import read_table
 
 WINDOW = 13
 _RUN = 2
-_CHUNK = 4 << 20
+_CHUNK = 2 << 20
 _LONGEST = 200
 _BUCKET_BYTES = 8 << 20
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,59 +141,47 @@ def _bundles(bucket: np.ndarray, doc: np.ndarray, at: np.ndarray, runs: list[byt
         yield int(bucket[own[0]]), press.compress(head + b"\n".join([runs[i] for i in own.tolist()]))
 
 
-def _windows(packed: bytes, window: int) -> tuple:
-    """Document, first word, hash, first and last byte of every window in a packed string, and its texts."""
-    raw = zstandard.decompress(packed)
-    n = int(np.frombuffer(raw, "<i8", 1)[0])
-    doc, at, body = np.frombuffer(raw, "<i8", n, 8), np.frombuffer(raw, "<i4", n, 8 + 8 * n).astype(np.int64), raw[8 + 12 * n :]
+def _windows(doc: np.ndarray, at: np.ndarray, body: bytes, window: int) -> tuple:
+    """Windows of the runs in ``body``, one run a line: run, document, first word, hash, first and last byte."""
     starts, ends, words = word_hashes(body.replace(b"\n", b" "))
     run_of = np.searchsorted(np.flatnonzero(np.frombuffer(body, np.uint8) == 10), starts)
     hashes = rolling(words, window)
     keep = np.flatnonzero(run_of[: len(hashes)] == run_of[window - 1 :])
     of = run_of[keep]
-    return doc[of], at[of] + keep - np.searchsorted(run_of, of), hashes[keep], starts[keep], ends[keep + window - 1], body
+    return of, doc[of], at[of] + keep - np.searchsorted(run_of, of), hashes[keep], starts[keep], ends[keep + window - 1]
 
 
-_PACKED = "bucket long, part long, packed binary, doc_id long, first long, stop long"
+def _pack(window: int, buckets: int, crowded: np.ndarray, parts: np.ndarray):
+    """Map batches of (doc_id, text) to one packed string per bucket and portion, and to spans found already.
 
-
-def _rows(bucket: list[int], part: list[int], packed: list[bytes], spans: pd.DataFrame, buckets: int) -> pa.RecordBatch:
-    """Packed strings, then spans found already, which go to any bucket since nothing compares them."""
-    none, more = [0] * len(packed), [None] * len(spans)
-    columns = {
-        "bucket": pa.array(bucket + (spans["doc_id"] % buckets).tolist(), pa.int64()),
-        "part": pa.array(part + [0] * len(spans), pa.int64()),
-        "packed": pa.array(packed + more, pa.binary()),
-    }
-    return pa.RecordBatch.from_pydict(columns | {c: pa.array(none + spans[c].tolist(), pa.int64()) for c in spans.columns})
-
-
-def _pack(window: int, buckets: int):
-    """Map batches of (doc_id, text) to one packed string per bucket and portion."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, doc, at, runs, spans in _runs(batches, window):
-            made = list(_bundles((key % np.uint64(buckets)).astype(np.int64), doc, at, runs))
-            yield _rows([b for b, _ in made], [0] * len(made), [x for _, x in made], spans, buckets)
-
-    return run
-
-
-def _split(window: int, buckets: int):
-    """Deal the windows of crowded buckets one by one into ``parts`` by their own hash; pass on all else."""
+    Windows of ``crowded`` buckets travel one by one, to one of the bucket's ``parts`` by their own hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        for batch in batches:
-            crowded = batch.column("parts").is_valid().to_numpy(zero_copy_only=False) & batch.column("packed").is_valid().to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(~crowded)).drop_columns(["parts"])
-            for row in batch.filter(pa.array(crowded)).to_pylist():
-                doc, at, hashes, left, right, body = _windows(row["packed"], window)
+        for key, doc, at, runs, spans in _runs(batches, window):
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            full = np.isin(bucket, crowded)
+            if full.any():
+                alone, rest = np.flatnonzero(full), np.flatnonzero(~full)
+                body = b"\n".join([runs[i] for i in alone.tolist()])
+                of, who, word, hashes, left, right = _windows(doc[alone], at[alone], body, window)
                 texts = [body[x:y] for x, y in zip(left.tolist(), right.tolist())]
-                held = held_earlier(texts, doc.tolist(), known)
-                go = np.flatnonzero(~held)
-                made = list(_bundles((hashes[go] % np.uint64(row["parts"])).astype(np.int64), doc[go], at[go], [texts[i] for i in go.tolist()]))
-                yield _rows([row["bucket"]] * len(made), [b for b, _ in made], [x for _, x in made], _merge(doc[held], at[held], at[held] + window), buckets)
+                held = held_earlier(texts, who.tolist(), known)
+                spans = pd.concat([spans, _merge(who[held], word[held], word[held] + window)])
+                go, home = np.flatnonzero(~held), bucket[alone][of]
+                part = (hashes % parts[np.searchsorted(crowded, home)].astype(np.uint64)).astype(np.int64)
+                bucket = np.append(bucket[rest], (home + buckets * (1 + part))[go])
+                doc, at = np.append(doc[rest], who[go]), np.append(at[rest], word[go])
+                runs = [runs[i] for i in rest.tolist()] + [texts[i] for i in go.tolist()]
+            made = list(_bundles(bucket, doc, at, runs))
+            none = [0] * len(made)
+            # Spans found already go to any bucket, since nothing is compared with them.
+            columns = {
+                "bucket": pa.array([b for b, _ in made] + (spans["doc_id"] % buckets).tolist(), pa.int64()),
+                "packed": pa.array([x for _, x in made] + [None] * len(spans), pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns | {c: pa.array(none + spans[c].tolist(), pa.int64()) for c in spans.columns})
 
     return run
 
@@ -204,11 +191,16 @@ def _earlier(window: int):
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         done = group.loc[group["packed"].isna(), ["doc_id", "first", "stop"]]
-        found = [_windows(x, window) for x in group["packed"].dropna()]
+        found, bodies = [], []
+        for packed in group["packed"].dropna():
+            raw = zstandard.decompress(packed)
+            n = int(np.frombuffer(raw, "<i8", 1)[0])
+            bodies.append(raw[8 + 12 * n :])
+            found.append(_windows(np.frombuffer(raw, "<i8", n, 8), np.frombuffer(raw, "<i4", n, 8 + 8 * n).astype(np.int64), bodies[-1], window)[1:])
         if not found:
             return done
-        doc, at, h, left, right = (np.concatenate([x[i] for x in found]) for i in range(5))
         part = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+        doc, at, h, left, right = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((doc, h))
         same = h[order][1:] == h[order][:-1]
         again = order[np.append(same, False) | np.append(False, same)]
@@ -218,7 +210,7 @@ def _earlier(window: int):
         for i, (x, k, lo, hi, d) in enumerate(zip(*(y[again].tolist() for y in (h, part, left, right, doc)))):
             if x != last:
                 seen, last = {}, x
-            hit[i] = seen.setdefault(found[k][5][lo:hi], d) < d
+            hit[i] = seen.setdefault(bodies[k][lo:hi], d) < d
         hits = again[hit]
         return pd.concat([done, _merge(doc[hits], at[hits], at[hits] + window)])
 
@@ -234,21 +226,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = _B
 
     Buckets get about ``bucket_bytes`` each. Common words can make one minimiser
     much more frequent than others; a bucket that would get over four times as
-    much is split by the hash of the whole window.
+    much is split by the hash of the whole window. Every task knows the crowded
+    buckets; as each holds over a four-millionth of all bytes, they are at most
+    a few million numbers.
     """
-    spark = docs.sparkSession
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * size // bucket_bytes)
+    buckets = max(4 * spread, 3 * size // bucket_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    # As a written table, its size is known: Spark broadcasts it if small and shuffles otherwise.
-    crowded = scratch_path(spark, "crowded-buckets")
-    (
+    crowded = (
         texts.mapInArrow(_weigh(window, buckets), "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
-        .where(F.col("size") > 4 * bucket_bytes).select("bucket", F.ceil(4 * F.col("size") / bucket_bytes).alias("parts"))
-        .write.parquet(crowded)
+        .where(F.col("size") > max(4 * bucket_bytes, 3 * size >> 22)).toPandas().sort_values("bucket")
     )
-    packed = texts.mapInArrow(_pack(window, buckets), _PACKED).join(spark.read.parquet(crowded), "bucket", "left")
-    return packed.mapInArrow(_split(window, buckets), _PACKED).groupBy("bucket", "part").applyInPandas(_earlier(window), "doc_id long, first long, stop long")
+    parts = -(-4 * crowded["size"].to_numpy() // bucket_bytes)
+    packed = texts.mapInArrow(_pack(window, buckets, crowded["bucket"].to_numpy(), parts), "bucket long, packed binary, doc_id long, first long, stop long")
+    return packed.groupBy("bucket").applyInPandas(_earlier(window), "doc_id long, first long, stop long")
 
 
 def _left_over(text: str, spans: list[dict]) -> tuple[str, int]:
