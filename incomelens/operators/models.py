@@ -8,7 +8,7 @@ with margin m = b + w.x and s_j the sample standard deviation of feature j
 over the training rows; the intercept is not penalised. ``pyspark.ml``
 ``LogisticRegression`` with ``standardization=True`` minimises exactly this;
 L-BFGS runs on the driver with one distributed ``treeAggregate`` per loss
-evaluation over the persisted, prepared rows.
+evaluation over the prepared rows, which the solver caches.
 
 For tables much larger than their distinct content, ``TrainParams(compress=
 True)`` first collapses rows to distinct (model inputs, label) with a count
@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
@@ -138,14 +137,10 @@ def fit_logistic(prepared: DataFrame, params: TrainParams = TrainParams(),
                  scaler: ElementwiseProduct | None = None
                  ) -> tuple[ElementwiseProduct | None, LogisticRegressionModel]:
     """Fit on prepared rows; returns the scaling stage (None when Spark
-    standardises) and the classifier. The solver's rows are persisted for
-    the iterations and released after."""
+    standardises) and the classifier. The solver itself caches its rows for
+    the iterations."""
     data, scaler = solver_input(prepared, features_col, label_col, scaler)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return scaler, fit_solver_input(data, params, label_col, features_col)
-    finally:
-        data.unpersist()
+    return scaler, fit_solver_input(data, params, label_col, features_col)
 
 
 def prepare_compressed(prep: PipelineModel, labelled_rows: DataFrame,

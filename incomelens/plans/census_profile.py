@@ -221,16 +221,17 @@ class ExploreReport:
         self.pairs.unpersist()
 
 
-def explore_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+def explore_census(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Profile clean training rows; returns the five-row summary statistics.
 
-    The other parts of the profile (row count, preview, crosstab, class
-    counts) are computed too and available on ``ExploreReport``.
+    The other parts of the profile are written as Parquet below ``report_dir``
+    (default: a new folder under the checkpoint folder): count, preview,
+    crosstab and class_counts.
     """
+    report_dir = report_dir or scratch_path(spark, "census-profile")
     report = ExploreReport(clean_train(spark, tables_dir))
-    report.count.collect()
-    report.preview.collect()
-    report.class_counts.collect()
+    for part in ("count", "preview", "crosstab", "class_counts"):
+        getattr(report, part).write.parquet(f"{report_dir}/{part}")
     report.release()
     return report.summary
 
@@ -346,14 +347,17 @@ def education_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The usual level is the most frequent education_num per education value,
     ties to the smaller (``mode`` with deterministic tie-breaking, partially
-    aggregated map-side).
+    aggregated map-side). The levels are written first, so that their size is
+    known: while they are few, Spark broadcasts them and the rows stay in place.
     """
     clean = clean_train(spark, tables_dir)
     expected = clean.groupBy("education").agg(
         F.mode("education_num", deterministic=True).alias("expected_num")
     )
+    levels = scratch_path(spark, "education-levels")
+    expected.write.parquet(levels)
     return (
-        clean.join(expected, on="education", how="inner")
+        clean.join(spark.read.schema(expected.schema).parquet(levels), on="education", how="inner")
         .where(F.col("education_num") != F.col("expected_num"))
         .select("record_id", "education", "education_num", "expected_num")
     )
@@ -525,11 +529,13 @@ def train_test_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cond = [per_tuple[c].eqNullSafe(train[c]) for c in ATTRIBUTE_COLUMNS]
     shared = per_tuple.join(train, on=cond, how="left_semi")
-    return test.agg(
-        F.count_distinct("record_id").alias("test_records"),
-        shared.agg(F.coalesce(F.sum("_records"), F.lit(0)).cast("bigint")).scalar().alias("matched_records"),
-        shared.agg(F.count(F.lit(1))).scalar().alias("distinct_shared"),
+    both = F.struct(
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("bigint").alias("matched_records"),
+        F.count(F.lit(1)).alias("distinct_shared"),
     )
+    return test.agg(
+        F.count_distinct("record_id").alias("test_records"), shared.agg(both).scalar().alias("shared")
+    ).select("test_records", "shared.*")
 
 
 TRAIN_TEST_OVERLAP_SQL = f"""
@@ -655,36 +661,24 @@ def approx_numeric_quantiles(spark: SparkSession, tables_dir: str,
     return wide.select(F.inline(F.array(*structs)))
 
 
-def approx_distinct_values(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                           exact_below: int = 200) -> DataFrame:
-    """HyperLogLog++ distinct counts of every string column of three tables.
+def approx_distinct_values(spark: SparkSession, tables_dir: str, lg_entries: int = 14) -> DataFrame:
+    """Distinct counts of every string column of three tables, from one theta sketch per column.
 
-    Columns whose estimate is below ``exact_below`` are recounted exactly (a
-    cheap aggregation, since they have few values), so small counts are exact.
+    A sketch of 2^14 entries is exact up to about that many values and within
+    about 1% beyond. Values get a prefix because sketches ignore empty strings.
     """
     parts = []
     for name in (CENSUS_TRAIN, CENSUS_TEST, CENSUS_ARRIVALS):
         df = read_table(spark, tables_dir, name)
-        string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        parts.append(profiling.to_long(df, string_cols).withColumn("source", F.lit(name)))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    est = long.groupBy("source", "column").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    small = [(r["source"], r["column"]) for r in est.where(F.col("approx_distinct") < exact_below).collect()]
-    if not small:
-        return est
-    is_small = F.lit(False)
-    for s, c in small:
-        is_small = is_small | ((F.col("source") == s) & (F.col("column") == c))
-    exact = (
-        long.where(is_small & F.col("value").isNotNull())
-        .select("source", "column", "value").distinct()
-        .groupBy("source", "column").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, on=["source", "column"], how="left").select(
-        "source", "column", F.coalesce("exact", "approx_distinct").alias("approx_distinct")
-    )
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        sketches = df.agg(*[F.theta_sketch_agg(F.concat(F.lit("="), c), lg_entries).alias(c) for c in cols])
+        counts = [
+            F.struct(F.lit(name).alias("source"), F.lit(c).alias("column"),
+                     F.coalesce(F.theta_sketch_estimate(c), F.lit(0)).cast("bigint").alias("approx_distinct"))
+            for c in cols
+        ]
+        parts.append(sketches.select(F.inline(F.array(*counts))))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def approx_heavy_hitter_countries(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:

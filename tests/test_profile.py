@@ -104,3 +104,13 @@ def test_heavy_hitters(spark, mid_dir):
             assert abs(out[v] - n) <= 0.001 * total
         if n < 0.009 * total:
             assert v not in out
+
+
+def test_explore_writes_its_side_reports(spark, mid_dir, tmp_out):
+    cp.explore_census(spark, mid_dir, report_dir=f"{tmp_out}/profile").collect()
+    parts = {p: spark.read.parquet(f"{tmp_out}/profile/{p}") for p in ("count", "preview", "crosstab", "class_counts")}
+    rows = cp.clean_train(spark, mid_dir).count()
+    assert parts["count"].first()["n"] == rows
+    assert parts["preview"].count() == 50
+    assert parts["crosstab"].groupBy().sum("n").first()[0] == rows
+    assert parts["class_counts"].groupBy().sum("n").first()[0] == rows
