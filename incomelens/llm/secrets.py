@@ -5,7 +5,8 @@ hexadecimal strings. Beyond these, a candidate is a long string shortly after a
 word such as "credential". It is compressed together with the text around it,
 by a compressor that already knows common identifiers; the bytes it adds are
 its novelty. Words and identifiers repeat something and add little, random
-strings add nearly all of their entropy.
+strings add nearly all of their entropy. Every copy of a random string counts as
+a finding, wherever it stands in the document.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _NAMES = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(rb"(?:passw|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie)[^\n]{0,48}?(?<![a-z0-9+/_=-])([a-z0-9+/_=-]{16,})")
+_LONG = 16
+_STRING = re.compile(rb"[a-z0-9+/_=-]{%d,}" % _LONG)
 _IDENTIFIERS = b" ".join(
     b"username password passwd secret token api_key access_key private_key public_key client_id client_secret "
     b"authorization bearer session_id cookie signature certificate credentials connection_string database_url "
@@ -40,11 +43,30 @@ NOVELTY = 0.7
 
 
 def novelty(press: zstandard.ZstdCompressor, before: bytes, candidate: bytes, after: bytes) -> float:
-    """Compressed bytes that a candidate adds to the text around it, for each of its own bytes."""
-    around = before + after
+    """Compressed bytes that a candidate adds to the text around it, for each of its own bytes.
+
+    Copies of the candidate are taken out of that text, as a second one adds next to nothing.
+    """
+    around = before.replace(candidate, b"") + after.replace(candidate, b"")
     return (len(press.compress(around + candidate)) - len(press.compress(around))) / len(candidate)
 
 
+def copies(random: set[bytes], raw: bytes, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where strings of ``random`` occur within ``places`` of a text; those that overlap are one."""
+    sizes: dict[bytes, set[int]] = {}
+    for own in random:
+        sizes.setdefault(own[:_LONG], set()).add(len(own))
+    found: list[tuple[int, int]] = []
+    for a, b in places if random else []:
+        for i in range(a, b - _LONG + 1):
+            stop = max((i + n for n in sizes.get(raw[i : i + _LONG], ()) if i + n <= b and raw[i : i + n] in random), default=0)
+            if stop and found and i < found[-1][1]:
+                found[-1] = found[-1][0], max(stop, found[-1][1])
+            elif stop:
+                found.append((i, stop))
+    return found
+
+
 def find_secrets(text: str | None, least_novelty: float, press: zstandard.ZstdCompressor) -> list[tuple[int, int, int]]:
     """Start, kind (an index of KINDS) and end of each finding, in characters, in that order."""
     raw = (text or "").encode("utf-8", "surrogatepass")
@@ -54,14 +76,19 @@ def find_secrets(text: str | None, least_novelty: float, press: zstandard.ZstdCo
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(low) if len(m[1]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(raw)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(raw)]
-    known = list(spans)
+    rest = bytearray(low)
+    for a, _, b in spans:
+        rest[a:b] = bytes(b - a)
+    random = set()
     for m in _SENSITIVE.finditer(low):
         a, b = m.span(1)
         own = raw[a:b]
-        if any(s < b and a < e for s, _, e in known) or own.isalpha() and own.lower() == own:
+        if own in random or rest[a:b] != low[a:b] or own.isalpha() and own.lower() == own:
             continue
         if novelty(press, raw[max(0, a - _AROUND) : a], own, raw[b : b + _AROUND]) >= least_novelty:
-            spans.append((a, 3, b))
+            random.add(own)
+    if random:
+        spans += [(a, 3, b) for a, b in copies(random, raw, [m.span() for m in _STRING.finditer(rest)])]
     if len(raw) != len(text or ""):
         place, at, chars = {}, 0, 0
         for cut in sorted({x for s, _, e in spans for x in (s, e)}):
