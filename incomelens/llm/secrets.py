@@ -1,8 +1,9 @@
 """Secrets in documents: known forms, and strings that compress badly where a secret is expected.
 
 Known forms are assignments to a telling name, access key ids and long
-hexadecimal strings. Beyond these, a candidate is a long string shortly after a
-word such as "credential". It is compressed together with the text around it,
+hexadecimal strings. Beyond these, a candidate is every long string near a word
+such as "credential", and every string of a list that has one near it, on
+whatever line. It is compressed together with the text around it,
 by a compressor that already knows common identifiers; the bytes it adds are
 its novelty. Words and identifiers repeat something and add little, random
 strings add nearly all of their entropy. Every copy of a random string counts as
@@ -12,6 +13,7 @@ a finding, wherever it stands in the document.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +29,14 @@ _ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]
 _NAMES = (b"passw", b"secret", b"token", b"api")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
-_SENSITIVE = re.compile(rb"(?:passw|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie)[^\n]{0,48}?(?<![a-z0-9+/_=-])([a-z0-9+/_=-]{16,})")
+_SENSITIVE = re.compile(rb"passw|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie")
+#: Bytes between a sensitive word and a list of long strings, and between two strings of a list.
+_NEAR = 64
 _LONG = 16
 _STRING = re.compile(rb"[a-z0-9+/_=-]{%d,}" % _LONG)
+#: What to look for in a string that is not random as a whole: a value behind a name, then parts between any signs.
+_PARTS = [re.compile(rb"[%s]{%d,}=*" % (signs, _LONG)) for signs in (b"a-z0-9+/_-", b"a-z0-9")]
+_KEY_EDGE = re.compile(rb"-----(begin|end) [a-z0-9 ]{0,40}private key(?: block)?-----")
 _IDENTIFIERS = b" ".join(
     b"username password passwd secret token api_key access_key private_key public_key client_id client_secret "
     b"authorization bearer session_id cookie signature certificate credentials connection_string database_url "
@@ -67,6 +74,26 @@ def copies(random: set[bytes], raw: bytes, places: list[tuple[int, int]]) -> lis
     return found
 
 
+def lists(places: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Strings in groups, each at most ``_NEAR`` bytes behind the one before."""
+    first = 0
+    for i in range(1, len(places) + 1):
+        if i == len(places) or places[i][0] - places[i - 1][1] > _NEAR:
+            if places:
+                yield places[first:i]
+            first = i
+
+
+def with_key_blocks(found: list[tuple[int, int]], low: bytes, rest: bytes) -> list[tuple[int, int]]:
+    """Findings in order, those in the body of a private key replaced by the whole body."""
+    edges = [(m.start(), m.end(), m[1]) for m in _KEY_EDGE.finditer(low)]
+    for (_, a, opens), (b, _, closes) in zip(edges, edges[1:]):
+        first, stop = bisect_left(found, (a, 0)), bisect_left(found, (b, 0))
+        if opens == b"begin" and closes == b"end" and first < stop and b"\0" not in rest[a:b]:
+            found[first:stop] = [(a, b)]
+    return found
+
+
 def find_secrets(text: str | None, least_novelty: float, press: zstandard.ZstdCompressor) -> list[tuple[int, int, int]]:
     """Start, kind (an index of KINDS) and end of each finding, in characters, in that order."""
     raw = (text or "").encode("utf-8", "surrogatepass")
@@ -79,16 +106,31 @@ def find_secrets(text: str | None, least_novelty: float, press: zstandard.ZstdCo
     rest = bytearray(low)
     for a, _, b in spans:
         rest[a:b] = bytes(b - a)
-    random = set()
-    for m in _SENSITIVE.finditer(low):
-        a, b = m.span(1)
+    words = [m.start() for m in _SENSITIVE.finditer(low)]
+    places = [m.span() for m in _STRING.finditer(rest)] if words else []
+    random: set[bytes] = set()
+
+    def measure(a: int, b: int, parts: list[re.Pattern[bytes]]) -> None:
         own = raw[a:b]
-        if own in random or rest[a:b] != low[a:b] or own.isalpha() and own.lower() == own:
-            continue
+        if own in random or own.isalpha() and own.lower() == own:
+            return
         if novelty(press, raw[max(0, a - _AROUND) : a], own, raw[b : b + _AROUND]) >= least_novelty:
             random.add(own)
+            return
+        for i, part in enumerate(parts):
+            inner = [m.span() for m in part.finditer(low, a, b)]
+            if inner != [(a, b)]:
+                for x, y in inner:
+                    measure(x, y, parts[i + 1 :])
+                return
+
+    for listed in lists(places):
+        at = bisect_left(words, listed[0][0] - _NEAR)
+        if at < len(words) and words[at] <= listed[-1][1] + _NEAR:
+            for a, b in listed:
+                measure(a, b, _PARTS)
     if random:
-        spans += [(a, 3, b) for a, b in copies(random, raw, [m.span() for m in _STRING.finditer(rest)])]
+        spans += [(a, 3, b) for a, b in with_key_blocks(copies(random, raw, places), low, rest)]
     if len(raw) != len(text or ""):
         place, at, chars = {}, 0, 0
         for cut in sorted({x for s, _, e in spans for x in (s, e)}):
