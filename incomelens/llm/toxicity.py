@@ -2,12 +2,14 @@
 
 One model is learned from toxic texts and one from ordinary texts. As in
 Kneser-Ney smoothing, a word counts once for each context that it occurs in,
-here a text, each count is reduced by a fixed discount, and the mass this frees
-follows counts that both models share. A word seen in few texts is thus
-about as likely in either model and says nothing. Toxic texts are mostly
-ordinary, so the log-likelihoods are compared over the few words of a text
-that speak most for the toxic model, and divided by their number; the length of
-the text does not matter.
+here a text. Both models add the same few texts to every word, shared out as
+toxic and ordinary texts are overall, so a word seen in few texts is about as
+likely in either model and says little.
+
+Toxic texts are mostly ordinary. A text is therefore read in short passages of
+equal length, and the log-likelihoods of all words of a passage are compared and
+divided by their number. The most toxic passage decides; as a long text has more
+passages to pick from, its odds are divided by their number.
 """
 
 from __future__ import annotations
@@ -19,77 +21,120 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incomelens.llm.text import word_hashes
+from incomelens.llm.text import portions, word_hashes
 from incomelens.sources.tables import read_table
 
-DISCOUNT = 2
-TELLING = 2
-_SLOTS = 1 << 21
+#: Texts that the smoothing adds to every word.
+SHARED = 4
+#: Words of a passage, at most.
+PASSAGE = 4
 _BROADCAST_ROWS = 5_000_000
+_PORTION = 1 << 22
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def word_slots(text: str | None) -> np.ndarray:
-    """Slot of every word of a text in lower case."""
+def words_of(text: str | None) -> np.ndarray:
+    """Hash of every word of a text in lower case."""
     words = b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split())
-    return (word_hashes(words)[2] % np.uint64(_SLOTS)).astype(np.int64)
+    return word_hashes(words)[2].view(np.int64)
 
 
-def fit_models(texts: DataFrame, discount: int = DISCOUNT) -> np.ndarray:
-    """Log of toxic over ordinary probability of every word slot, from (text, toxic).
+def passages(n: int) -> np.ndarray:
+    """First word of every passage of a text of ``n`` words."""
+    count = -(-n // PASSAGE)
+    return np.arange(count) * n // max(count, 1)
 
-    Texts that occur more than once count once. The table has a fixed size;
-    words that share a slot share their evidence.
+
+def fit_models(texts: DataFrame, shared: float = SHARED) -> DataFrame:
+    """Rows (word, ratio) from (text, toxic): log of toxic over ordinary probability of every word seen.
+
+    Texts that occur more than once count once. The ratio of any other word is 0.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, _SLOTS), np.int32)
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic, np.unique(word_slots(text))] += 1
-        slot = np.flatnonzero(seen.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in (slot, seen[0, slot], seen[1, slot])], ["slot", "ordinary", "toxic"])
-
-    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "slot int, ordinary int, toxic int").groupBy("slot").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
-    kinds = ("ordinary", "toxic")
-    total, freed = np.array(counts.agg(*[F.sum(k) for k in kinds], *[F.sum(F.least(F.col(k), F.lit(discount))) for k in kinds]).first(), float).reshape(2, 2)
-    ratio = np.zeros(_SLOTS, np.float32)
-    if not total.all():
-        return ratio
-    rest = freed / total
-    ratio[:] = np.log(rest[1] / rest[0])
-    known = counts.where((F.col("ordinary") > discount) | (F.col("toxic") > discount)).toPandas()
-    n = known[list(kinds)].to_numpy(float)
-    p = np.maximum(n - discount, 0) / total + rest * (n.sum(1, keepdims=True) / total.sum())
-    ratio[known["slot"]] = np.log(p[:, 1] / p[:, 0])
-    return ratio
-
-
-def evidence(texts: DataFrame, ratio: np.ndarray, telling: int = TELLING) -> DataFrame:
-    """Append ``evidence``: the mean log-ratio of a text's most toxic words, 0 for a text without words."""
+            texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
+            for a, b in portions([len(t) for t in texts], _PORTION):
+                own = [np.unique(words_of(t)) for t in texts[a:b]]
+                word, at = np.unique(np.concatenate(own), return_inverse=True)
+                kind = np.repeat(toxic[a:b], [len(x) for x in own])
+                seen = [np.bincount(at[kind == k], minlength=len(word)).astype(np.int64) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word, *seen)], ["word", "ordinary", "toxic"])
+
+    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "word long, ordinary long, toxic long").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
+    ordinary, toxic = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
+    if not ordinary or not toxic:
+        return counts.where("false").select("word", F.lit(0.0).alias("ratio"))
+    added = shared / (ordinary + toxic)
+    odds = (F.col("toxic") + added * toxic) / (F.col("ordinary") + added * ordinary)
+    return counts.select("word", (F.log(odds) - F.log(F.lit(toxic / ordinary))).alias("ratio"))
+
+
+def evidence(texts: DataFrame, ratios: DataFrame, broadcast_rows: int = _BROADCAST_ROWS) -> DataFrame:
+    """Replace ``text`` by ``evidence``, the mean log-ratio of its most toxic passage, and ``n_passages``.
+
+    A text without words has one passage of evidence 0. Up to ``broadcast_rows``
+    words are sent to every task; more are joined to the words of the texts.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    schema = "".join(f"`{c}` {t}, " for c, t in texts.select(others).dtypes)
+    if ratios.count() > broadcast_rows:
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column(0).to_pylist()
+                for a, b in portions([len(t or "") for t in texts], _PORTION):
+                    words = [x if len(x) else np.zeros(1, np.int64) for x in map(words_of, texts[a:b])]
+                    starts = [passages(len(x)) for x in words]
+                    sizes = [len(x) for x in words]
+                    row = np.repeat(np.arange(a, b), sizes)
+                    part = np.concatenate([np.repeat(np.arange(len(s)), np.diff(s, append=n)) for s, n in zip(starts, sizes)])
+                    count = np.repeat([len(s) for s in starts], sizes)
+                    yield pa.RecordBatch.from_arrays(
+                        [*[c.take(pa.array(row)) for c in batch.columns[1:]], *map(pa.array, (part, count, np.concatenate(words)))],
+                        [*batch.schema.names[1:], "part", "n_passages", "word"],
+                    )
+
+        rows = texts.select("text", *others, F.monotonically_increasing_id().alias("row")).mapInArrow(spread, f"{schema}row long, part long, n_passages long, word long")
+        means = rows.join(ratios, "word", "left").groupBy("row", "part", "n_passages", *others).agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean"))
+        return means.groupBy("row", "n_passages", *others).agg(F.max("mean").alias("evidence")).select(*others, "evidence", "n_passages")
+
+    table = ratios.toArrow()
+    known, ratio = table["word"].to_numpy(), table["ratio"].to_numpy()
+    order = np.argsort(known)
+    # The last entry stands for all words that are not known.
+    known, ratio = known[order], np.append(ratio[order], 0.0).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, count = [], []
             for text in batch.column(0).to_pylist():
-                own = ratio[word_slots(text)]
-                found.append(float(np.sort(np.partition(own, -telling)[-telling:] if len(own) > telling else own).sum() / telling))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64())], [*batch.schema.names[1:], "evidence"])
+                words = words_of(text)
+                starts = passages(len(words))
+                count.append(max(1, len(starts)))
+                if not len(words) or not len(known):
+                    found.append(0.0)
+                    continue
+                at = np.searchsorted(known, words)
+                at[known[np.minimum(at, len(known) - 1)] != words] = len(known)
+                found.append(float((np.add.reduceat(ratio[at].astype(float), starts) / np.diff(starts, append=len(words))).max()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64()), pa.array(count, pa.int64())], [*batch.schema.names[1:], "evidence", "n_passages"])
 
-    others = [c for c in texts.columns if c != "text"]
-    schema = ", ".join(f"`{c}` {t}" for c, t in texts.select(others).dtypes)
-    return texts.select("text", *others).mapInArrow(run, f"{schema}, evidence double")
+    return texts.select("text", *others).mapInArrow(run, f"{schema}evidence double, n_passages long")
 
 
 def fit_scale(scored: DataFrame) -> tuple[float, float]:
-    """Slope and intercept that turn evidence into the log-odds of ``toxic``, by Newton's method on a histogram."""
-    bins = scored.groupBy(F.round("evidence", 2).alias("x"), "toxic").count().toPandas()
+    """Slope and intercept that turn evidence into the log-odds of ``toxic``, by Newton's method on a histogram.
+
+    The logarithm of the number of passages is taken off the log-odds.
+    """
+    bins = scored.groupBy(F.round("evidence", 2).alias("x"), F.round(F.log("n_passages"), 1).alias("less"), "toxic").count().toPandas()
     x, y, n = bins["x"].to_numpy(float), bins["toxic"].to_numpy(float), bins["count"].to_numpy(float)
     if not len(x):
         return 1.0, 0.0
     design, w, ridge = np.stack([x, np.ones(len(x))], 1), np.zeros(2), np.diag([1.0, 1e-3])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(design @ w - bins["less"].to_numpy(float), -30, 30)))
         step = np.linalg.solve(design.T * (n * p * (1 - p)) @ design + ridge, design.T @ (n * (y - p)) - ridge @ w)
         w += np.clip(step, -2, 2)
         if abs(step).max() < 1e-8:
@@ -104,10 +149,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     out. Null and empty texts get the score of a text without evidence.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    ratio = fit_models(labelled)
-    slope, base = fit_scale(evidence(labelled, ratio))
-    found = evidence(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ratio)
-    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + base)))).alias("score"))
+    ratios = fit_models(labelled)
+    slope, base = fit_scale(evidence(labelled, ratios))
+    found = evidence(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ratios)
+    return found.select("doc_id", (1 / (1 + F.col("n_passages") * F.exp(-(F.col("evidence") * slope + base)))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
