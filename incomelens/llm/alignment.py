@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from incomelens.llm.pieces import encode_inside, piece_model, processor
 from incomelens.llm.text import portions
 from incomelens.llm.tokens import encoder, vocabulary
+from incomelens.llm.word_tokens import token_table
 from incomelens.session import scratch_path
 from incomelens.sources.tables import read_table
 
@@ -35,13 +36,6 @@ _PORTION = 1 << 20
 _LONG = 1 << 16
 
 
-@functools.lru_cache(maxsize=2)
-def byte_tokens(ranks: bytes) -> pa.Array:
-    """Bytes of every entry of a byte-level vocabulary."""
-    coder = encoder(ranks)
-    return pa.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], pa.binary())
-
-
 @functools.lru_cache(maxsize=2)
 def piece_tokens(model: bytes) -> pa.Array:
     """Bytes that every piece stands for; none for pieces that stand for no text."""
@@ -96,7 +90,7 @@ def _aligned(texts: list[str], ranks: bytes, model: bytes, digest: bool) -> dict
     second = piece_ids(model, texts)
     sizes = [np.array([len(x) for x in side]) for side in (first, second)]
     ids = np.concatenate(first).astype(np.int32), np.fromiter(chain.from_iterable(second), np.int32, int(sizes[1].sum()))
-    (a, same), (b, too) = (_placed(x, n, entries, expected) for x, n, entries in zip(ids, sizes, (byte_tokens(ranks), piece_tokens(model))))
+    (a, same), (b, too) = (_placed(x, n, entries, expected) for x, n, entries in zip(ids, sizes, (token_table(ranks), piece_tokens(model))))
     usable = same & too & np.array([bool(x) for x in texts])
     a, b = (side.filter(pa.array(usable[side["parent"].to_numpy()])) for side in (a, b))
     a, b = (side.set_column(2, "at", pa.array(np.arange(side.num_rows))) for side in (a, b))
@@ -109,7 +103,7 @@ def _aligned(texts: list[str], ranks: bytes, model: bytes, digest: bool) -> dict
     groups = [np.cumsum(mark) - mark for mark in places]
     n_a, n_b, n_links = (np.bincount(x, minlength=len(texts)) for x in (a["parent"].to_numpy(), b["parent"].to_numpy(), links["parent"].to_numpy()))
 
-    count = max(len(byte_tokens(ranks)), len(piece_tokens(model)))
+    count = max(len(token_table(ranks)), len(piece_tokens(model)))
     labels = np.empty(a.num_rows + b.num_rows, np.int64)
     labels[np.arange(a.num_rows) + np.append(0, stops[1])[groups[0]]] = a["id"].to_numpy() + count * places[0]
     closing = 2 * places[1].astype(np.int64)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,9 +87,10 @@ def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
 
 
-def _numbered(texts: list[str], buckets: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _numbered(texts: pa.Array, buckets: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words ordered by bucket, the buckets' starts, the number of the word at every place, places of each text."""
-    split = [split_words(texts[a:b]) for a, b in portions([len(x) + 1 for x in texts], _SPLIT)]
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    split = [split_words([x or "" for x in texts.slice(a, b - a).to_pylist()]) for a, b in portions([x + 1 for x in sizes], _SPLIT)]
     coded = pa.concat_arrays([x for x, _ in split]).dictionary_encode()
     bucket = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -105,9 +106,9 @@ def _portions(docs: DataFrame, buckets: int, places: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts = batch.column(0), [x or "" for x in batch.column(1).to_pylist()]
-            for a, b in portions([len(x) for x in texts], _PORTION):
-                words, (held, starts), numbers, counts = _numbered(texts[a:b], buckets)
+            ids, texts = batch.columns
+            for a, b in portions(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), _PORTION):
+                words, (held, starts), numbers, counts = _numbered(texts.slice(a, b - a), buckets)
                 key = [portion, zlib.crc32(numbers)]
                 if places:
                     packed = zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
@@ -117,18 +118,20 @@ def _portions(docs: DataFrame, buckets: int, places: bool) -> DataFrame:
                     columns = [pa.array(held), *(pa.array(np.full(len(held), x)) for x in key), pa.array(starts), _lists(np.append(starts, len(words)), words)]
                     yield pa.RecordBatch.from_arrays(columns, ["bucket", "portion", "digest", "start", "words"])
                 portion += 1
+                pa.default_memory_pool().release_unused()
 
     schema = "ids array<long>, counts array<long>, places binary" if places else "start long, words array<binary>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ("" if places else "bucket long, ") + "portion long, digest long, " + schema)
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, finish: Callable[[pa.Table], pa.Table] | None = None, schema: str = "doc_id long, ids array<int>") -> DataFrame:
     """Ids of every whole text, without special tokens: (doc_id, ids).
 
     Null and empty texts have no ids; a repeated doc_id keeps a row for each of
     its texts; other columns are ignored. ``docs`` is read twice and has to give
     the same rows in the same order, as files and checkpoints do: if it does not,
-    the job stops with an error.
+    the job stops with an error. ``finish`` can turn the rows of a portion into
+    others, of the given ``schema``, before they leave the task that made them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
@@ -151,43 +154,53 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         numbers = np.frombuffer(zstandard.decompress(places["places"][0].as_py()), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
         found = _lists(np.append(0, np.cumsum(sizes.to_numpy())), ids).take(pa.array(numbers))
         ends = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy()))
-        return pa.table({"doc_id": places["ids"].combine_chunks().flatten(), "ids": _lists(ends[np.append(0, np.cumsum(counts))], found.flatten())})
+        rows = pa.table({"doc_id": places["ids"].combine_chunks().flatten(), "ids": _lists(ends[np.append(0, np.cumsum(counts))], found.flatten())})
+        return finish(rows) if finish else rows
 
     buckets = 1 + size // _BUCKET
     words = _portions(docs, buckets, places=False).groupBy("bucket").applyInArrow(encode, "portion long, digest long, start long, sizes array<int>, ids array<int>")
     keys = ["portion", "digest"]
-    return _portions(docs, buckets, places=True).groupBy(keys).cogroup(words.groupBy(keys)).applyInArrow(assemble, "doc_id long, ids array<int>")
+    return _portions(docs, buckets, places=True).groupBy(keys).cogroup(words.groupBy(keys)).applyInArrow(assemble, schema)
+
+
+@functools.lru_cache(maxsize=2)
+def token_table(ranks: bytes) -> pa.Array:
+    """Bytes of every id of a vocabulary, by position."""
+    coder = encoder(ranks)
+    return pa.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], pa.binary())
+
+
+def decode_lists(ids: pa.Array, ranks: bytes) -> Iterator[pa.Array]:
+    """Bytes of every list of ids, some lists at a time. A null list has no bytes; an unknown id is an error."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    for a, b in portions(sizes.tolist(), _SPLIT):
+        found = token_table(ranks).take(ids.slice(a, b - a).flatten())
+        ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))[np.append(0, np.cumsum(sizes[a:b]))]
+        yield pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)), found.buffers()[2]])
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Add the bytes of every list of ``ids``: (doc_id, ids, data). A null list has no bytes; an unknown id is an error."""
+    """Add the bytes that the ``ids`` of every row stand for: (doc_id, ids, data)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(ranks)
-        table = pa.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], pa.binary())
         for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
-            for a, b in portions(sizes.tolist(), _SPLIT):
-                part = batch.slice(a, b - a)
-                found = table.take(part.column(1).flatten())
-                ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))[np.append(0, np.cumsum(sizes[a:b]))]
-                data = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends.astype(np.int32)), found.buffers()[2]])
-                yield pa.RecordBatch.from_arrays([*part.columns, data], ["doc_id", "ids", "data"])
+            at = 0
+            for data in decode_lists(batch.column(1), ranks):
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, len(data)).columns, data], ["doc_id", "ids", "data"])
+                at += len(data)
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary")
 
 
 def document_word_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents and decode the ids again: number of tokens and digests of ids and decoded text."""
+    ranks = vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            ids, ends = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
-            tokens = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
-            texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends).astype(np.int64)), pa.array(tokens, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def digest(rows: pa.Table) -> pa.Table:
+        lists = rows["ids"].combine_chunks()
+        ids, ends = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_numpy()
+        tokens = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
+        texts = [hashlib.sha256(x.as_buffer()).hexdigest() for data in decode_lists(lists, ranks) for x in data]
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": np.diff(ends).astype(np.int64), "ids_sha256": pa.array(tokens, pa.string()), "decoded_sha256": pa.array(texts, pa.string())})
 
-    ranks = vocabulary(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
-    return decoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encode_texts(read_table(spark, tables_dir, "documents"), ranks, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
