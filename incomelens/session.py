@@ -39,3 +39,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the shared checkpoint folder for one job run."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named and this run has written and finished with."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
