@@ -15,10 +15,10 @@ from incomelens.session import scratch_path
 from incomelens.sources.tables import read_table
 
 
-def in_one_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; drop texts without letters or without a main language."""
+def in_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Set ``lang`` to the main language found; drop texts that no learned language explains, and keep those that several share."""
     found = languages.predict_languages(docs, *languages.fit_languages(docs))
-    return found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= 0.5)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where("explained").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", in_one_language),
+    ("language", in_known_languages),
     ("near copies", without_near_copies),
     ("repeated passages", without_repeated_passages),
     ("secrets", without_secrets),

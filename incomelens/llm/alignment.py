@@ -130,16 +130,19 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, digest: bool = Fal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            for x, y in portions([len(t) for t in texts], _PORTION):
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(x, y - x), **_aligned(texts[x:y], ranks, model, digest)})
+            for first, stop in portions(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), _PORTION):
+                part = batch.slice(first, stop - first)
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), **_aligned([x or "" for x in part.column(1).to_pylist()], ranks, model, digest)})
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links_a array<int>, links_b array<int>")
 
 
-def _flat_links(batch: pa.RecordBatch) -> pa.Table:
-    a, b = batch.column("links_a"), batch.column("links_b")
-    return pa.table({"row": pc.list_parent_indices(a).cast(pa.int64()), "a": pc.list_flatten(a), "b": pc.list_flatten(b)})
+def _flat_links(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Table]]:
+    """Some rows at a time, from the first to before the last: the links of each row."""
+    for first, stop in portions(pc.list_value_length(batch.column("links_a")).to_pylist(), _PORTION):
+        a, b = (batch.column(x).slice(first, stop - first) for x in ("links_a", "links_b"))
+        yield first, stop, pa.table({"row": pc.list_parent_indices(a).cast(pa.int64()), "a": pc.list_flatten(a), "b": pc.list_flatten(b)})
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -147,8 +150,9 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = _flat_links(batch).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            yield from counts.rename_columns(["a", "b", "n"]).combine_chunks().to_batches()
+            for *_, links in _flat_links(batch):
+                counts = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+                yield from counts.rename_columns(["a", "b", "n"]).to_batches()
 
     counts = aligned.select("links_a", "links_b").mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     return counts.withColumn("best", (F.col("n") == F.max("n").over(Window.partitionBy("b"))).cast("long"))
@@ -161,11 +165,12 @@ def with_support(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = _flat_links(batch).join(known, ["a", "b"], join_type="inner", use_threads=False)
-            sums = joined.group_by("row", use_threads=False).aggregate([("best", "sum"), ("n", "sum")])
-            found = np.zeros((2, batch.num_rows), np.int64)
-            found[:, sums["row"].to_numpy()] = sums["best_sum"].to_numpy(), sums["n_sum"].to_numpy()
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, found)], [*kept, "n_best", "count_sum"])
+            for first, stop, links in _flat_links(batch):
+                joined = links.join(known, ["a", "b"], join_type="inner", use_threads=False)
+                sums = joined.group_by("row", use_threads=False).aggregate([("best", "sum"), ("n", "sum")])
+                found = np.zeros((2, stop - first), np.int64)
+                found[:, sums["row"].to_numpy()] = sums["best_sum"].to_numpy(), sums["n_sum"].to_numpy()
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, stop - first) for c in kept), *map(pa.array, found)], [*kept, "n_best", "count_sum"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in aligned.dtypes if c in kept)
     return aligned.mapInArrow(run, f"{schema}, n_best long, count_sum long")

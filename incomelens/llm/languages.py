@@ -8,13 +8,14 @@ penalty for each language, and the text is said to be in the set's largest one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from incomelens.sources.tables import read_table
 
@@ -40,8 +41,8 @@ def mixture(likelihood: np.ndarray, counts: np.ndarray, rounds: int = 12) -> tup
     return share, float(counts @ np.log(likelihood @ share))
 
 
-def language_set(likelihood: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray]:
-    """Languages chosen for a text, largest first, and the proportions of all languages.
+def language_set(likelihood: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray, float]:
+    """Languages chosen for a text, largest first, the proportions of all languages, and the set's log-likelihood.
 
     A further language is taken while it raises the log-likelihood by more than
     ``penalty`` for each n-gram of the text.
@@ -54,7 +55,7 @@ def language_set(likelihood: np.ndarray, counts: np.ndarray, penalty: float) ->
         if more - best <= penalty * counts.sum():
             break
         chosen, best = chosen + 1, more
-    return order[:chosen].tolist(), share
+    return order[:chosen].tolist(), share, best
 
 
 def fit_languages(docs: DataFrame, most: int = 4000) -> tuple[list[str], np.ndarray]:
@@ -90,28 +91,33 @@ def fit_languages(docs: DataFrame, most: int = 4000) -> tuple[list[str], np.ndar
 def predict_languages(docs: DataFrame, names: list[str], model: np.ndarray, penalty: float = 0.05) -> DataFrame:
     """Predict the language of every text, from the text alone.
 
-    Returns all columns of ``docs`` with lang_pred, score and languages, which
-    replace columns of that name. ``languages`` lists the chosen set,
-    ``lang_pred`` is its largest member and ``score`` that one's share of the
-    text. A text that is null or has no letter is "und" with score 0.
+    Returns all columns of ``docs`` with lang_pred, score, languages and
+    explained, which replace columns of that name. ``languages`` lists the chosen
+    set, ``lang_pred`` is its largest member and ``score`` that one's share of the
+    text. ``explained`` tells whether the set makes the text likelier than equal
+    chances for all n-grams do, so that a text in none of the languages is told
+    from one that several share. A text that is null or has no letter is "und"
+    with score 0 and not explained.
     """
-    docs, model = docs.drop("lang_pred", "score", "languages"), model.astype(np.float32)
+    docs, model = docs.drop("lang_pred", "score", "languages", "explained"), model.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores, sets = [], [], []
+            langs, scores, sets, explained = [], [], [], []
             for text in batch.column("text").to_pylist():
-                chosen, share = [], np.zeros(1)
+                chosen, share, likely = [], np.zeros(1), False
                 if names and text and any(map(str.isalpha, text)):
                     slots, n = ngrams(text)
-                    chosen, share = language_set(model[slots].astype(float), n, penalty)
+                    chosen, share, best = language_set(model[slots].astype(float), n, penalty)
+                    likely = bool(best > -math.log(_SLOTS) * n.sum())
                 langs.append(names[chosen[0]] if chosen else UNKNOWN)
                 scores.append(min(1.0, float(share[chosen[0]])) if chosen else 0.0)
                 sets.append([names[i] for i in chosen])
-            found = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "languages"])
+                explained.append(likely)
+            found = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string())), pa.array(explained, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *added.names])
 
-    added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("languages", ArrayType(StringType()))])
+    added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("languages", ArrayType(StringType())), StructField("explained", BooleanType())])
     return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from incomelens.llm.components import connected_components
 from incomelens.llm.text import mix, plain, portions, rolling, word_hashes
-from incomelens.session import checkpoint_dir
+from incomelens.session import checkpoint_dir, discard, scratch_path
 from incomelens.sources.tables import read_table
 
 SHINGLE = 5
@@ -128,12 +128,16 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     ``group_id`` is the smallest ``doc_id`` of the group and ``kept`` marks that
     document. Texts compare in lower case, by white-space separated words. A
     text of under five words is one shingle. Null texts and texts without words
-    are near copies of nothing.
+    are near copies of nothing. The groups are found, and written, before this
+    returns; the signatures, which take most space, are deleted again.
     """
-    checkpoint_dir(docs.sparkSession)
-    signed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sign, "doc_id long, bands array<long>, cells binary").checkpoint()
-    # Equal signatures are one text as far as similarity goes; one of them stands for all.
-    reps = signed.groupBy("bands").agg(F.min("doc_id").alias("rep")).checkpoint()
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    signatures, result = scratch_path(spark, "signatures"), scratch_path(spark, "near-copies")
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_sign, "doc_id long, bands array<long>, cells binary").withColumn("same", F.xxhash64("cells")).write.parquet(signatures)
+    signed = spark.read.parquet(signatures)
+    # Documents with the same shingles are one text as far as similarity goes; one of them stands for all.
+    reps = signed.groupBy("bands", "same").agg(F.min("doc_id").alias("rep")).checkpoint()
     keys = reps.select("rep", F.posexplode("bands").alias("band", "value")).select("rep", F.xxhash64("band", "value").alias("key"))
     shared = (
         keys.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(20,0)")).alias("members"))
@@ -151,8 +155,10 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     )
     links = pairs.groupBy("key", "i", "j").applyInPandas(_link(similarity), "a long, b long")
     groups = connected_components(links).withColumnRenamed("id", "rep")
-    named = reps.join(groups, "rep", "left").select("bands", F.coalesce("component", "rep").alias("group_id")).checkpoint()
-    found = signed.select("doc_id", "bands").join(named, "bands").select("doc_id", "group_id")
+    named = reps.join(groups, "rep", "left").select("bands", "same", F.coalesce("component", "rep").alias("group_id")).checkpoint()
+    signed.select("doc_id", "bands", "same").join(named, ["bands", "same"]).select("doc_id", "group_id").write.parquet(result)
+    discard(spark, signatures)
+    found = spark.read.parquet(result)
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(found, "doc_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "doc_id")).withColumn("kept", F.col("doc_id") == F.col("group_id"))

@@ -65,4 +65,5 @@ def pack(pieces: DataFrame, expected: int, capacity: int = SEQUENCE) -> DataFram
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: where every piece of a document lies."""
     docs = read_table(spark, tables_dir, "documents")
-    return pack(token_pieces(docs, vocabulary(tokenizer_dir), SEQUENCE, END, digest=True), docs.count())
+    placed = pack(token_pieces(docs, vocabulary(tokenizer_dir), SEQUENCE, END, digest=True), docs.count())
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -188,7 +188,8 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return secret_spans(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", *[count(k) for k in KINDS],
+        "doc_id", *[count(k) for k in KINDS if k != "novel"],
         F.sha2(joined(F.filter("spans", lambda s: s.kind != "novel")), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
+        count("novel"),
     )

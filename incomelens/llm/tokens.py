@@ -10,15 +10,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incomelens.llm.text import portions
 from incomelens.sources.tables import read_table
 
 #: How the vocabulary splits a text before merging, and its one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+_PORTION = 1 << 20
 
 
 def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -113,20 +116,21 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int, end: int, digest: boo
 
     Returns doc_id, start, length, doc_tokens and the piece itself: ids, or with
     ``digest`` only ids_crc32, the CRC-32 of the ids as little-endian 32-bit
-    integers. A null or empty text is one piece that holds ``end`` alone.
+    integers. A null or empty text is one piece that holds ``end`` alone. A
+    repeated doc_id has the pieces of each of its texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(a, b - a) for batch in batches for a, b in portions(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), _PORTION)):
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 ids = np.append(encode(ranks, text), end).astype("<u4")
                 for at in range(0, len(ids), size):
                     piece = ids[at : at + size]
                     rows.append((doc, at, len(piece), len(ids), zlib.crc32(piece) if digest else piece.view("<i4")))
-            if rows:
-                kinds = [pa.int64()] * 4 + [pa.int64() if digest else pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["doc_id", "start", "length", "doc_tokens", "piece"])
+            kinds = [pa.int64()] * 4 + [pa.int64() if digest else pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["doc_id", "start", "length", "doc_tokens", "piece"])
+            pa.default_memory_pool().release_unused()
 
     kind, name = ("long", "ids_crc32") if digest else ("array<int>", "ids")
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, start long, length long, doc_tokens long, piece {kind}")
