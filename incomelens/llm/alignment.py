@@ -32,7 +32,7 @@ from incomelens.llm.word_tokens import token_table
 from incomelens.session import scratch_path
 from incomelens.sources.tables import read_table
 
-_PORTION = 1 << 20
+_PORTION = 1 << 18
 _LONG = 1 << 16
 
 

@@ -16,8 +16,8 @@ prefix sum is computed in two levels instead:
 4. a window over (partition, group) adds the within-partition prefix; each of
    those windows holds at most one range partition.
 
-The approximate AUC replaces distinct scores by a fixed number of score bins,
-which bounds every group to at most that many rows after one aggregation.
+The approximate AUC replaces distinct scores by a fixed number of bins between
+quantiles, which bounds every group to at most that many rows after one aggregation.
 """
 
 from __future__ import annotations
@@ -37,6 +37,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a group, one row each in ``groups``, to its rows; NULL keys match."""
+    names = {k: f"_key{i}" for i, k in enumerate(keys)}
+    on = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()], F.lit(True))
+    return rows.join(groups.withColumnsRenamed(names), on).drop(*names.values())
+
+
 def score_stats(scored: DataFrame, group_cols: Sequence[str], score_col: str = "score",
                 label_col: str = "label") -> DataFrame:
     """One row per (group, score): pos and neg counts."""
@@ -115,24 +122,56 @@ def grouped_auc(scored: DataFrame, group_cols: Sequence[str], score_col: str = "
     )
 
 
+def auc_intervals(scored: DataFrame, group_cols: Sequence[str], score_col: str = "score",
+                  label_col: str = "label", z: float = 1.959964) -> DataFrame:
+    """ROC AUC per group with DeLong's standard error and interval.
+
+    For each positive, a is the share of negatives below it, and for each
+    negative, b the share of positives above it, ties counting half; both have
+    the AUC as their mean. The error is sqrt(var(a) / P + var(b) / N), NULL with
+    under two positives or negatives. Rows that share a score share a and b, so
+    counts for each distinct score suffice. Output: group columns, n_positive,
+    n_negative, auc, std_error, lower, upper (auc -+ ``z`` errors, not clipped).
+    """
+    g = list(group_cols)
+    ranked = prefix_sums(score_stats(scored, g, score_col, label_col), g, "score", ["pos", "neg"])
+    shares = ranked.select(
+        *g, "pos", "neg",
+        ((F.col("neg_before") + F.col("neg") / 2) / F.nullif(F.col("neg_total"), F.lit(0))).alias("a"),
+        ((F.col("pos_total") - F.col("pos_before") - F.col("pos") / 2) / F.nullif(F.col("pos_total"), F.lit(0))).alias("b"))
+    means = shares.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum(F.col("pos") * F.col("a")).alias("U"))
+    means = means.withColumn("auc", _auc_from(F.col("P"), F.col("N"), F.col("U") * F.col("N")))
+    spread = _join_groups(shares, means, g).groupBy(*g, "P", "N", "auc").agg(
+        F.sum(F.col("pos") * (F.col("a") - F.col("auc")) ** 2).alias("var_a"),
+        F.sum(F.col("neg") * (F.col("b") - F.col("auc")) ** 2).alias("var_b"))
+    p, n = F.col("P"), F.col("N")
+    error = F.when((p > 1) & (n > 1), F.sqrt(F.try_divide("var_a", (p - 1) * p.cast("double")) + F.try_divide("var_b", (n - 1) * n.cast("double"))))
+    return spread.select(
+        *g, p.cast("bigint").alias("n_positive"), n.cast("bigint").alias("n_negative"), "auc", error.alias("std_error"),
+        (F.col("auc") - z * error).alias("lower"), (F.col("auc") + z * error).alias("upper"))
+
+
 def approx_grouped_auc(scored: DataFrame, group_cols: Sequence[str], score_col: str = "score",
-                       label_col: str = "label", bins: int = 10_000,
-                       low: float = 0.0, high: float = 1.0) -> DataFrame:
-    """ROC AUC per group from ``bins`` equal-width score bins on [low, high].
-
-    Pairs inside one bin count as ties, so the error is at most half the share
-    of positive-negative pairs that share a bin. After one combining
-    aggregation each group has at most ``bins`` rows, so the window that
-    accumulates them is bounded whatever the data size.
+                       label_col: str = "label", bins: int = 1024) -> DataFrame:
+    """ROC AUC per group from score bins cut at the group's own quantiles.
+
+    A KLL sketch finds ``bins`` - 1 cuts (``bins`` a power of two), wherever the
+    scores lie. A score equal to a cut has a bin of its own, so only scores
+    between two cuts, about one in ``bins``, count as tied; the error is at most
+    about 1 / ``bins``. Each group has at most 2 * ``bins`` rows after one
+    combining aggregation, whatever the data size.
     """
     g = list(group_cols)
-    s = F.col(score_col).cast("double")
-    b = F.least(F.greatest(F.floor((s - F.lit(low)) / F.lit(high - low) * F.lit(bins)), F.lit(0)), F.lit(bins - 1))
-    y = F.col(label_col).cast("double")
-    per_bin = scored.groupBy(*g, b.cast("int").alias("bin")).agg(
-        F.sum(F.when(y == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(y == 1.0, 0).otherwise(1)).cast("bigint").alias("neg"),
-    )
+    rows = scored.select(*g, F.col(score_col).cast("double").alias("_s"), (F.col(label_col).cast("double") == 1.0).cast("bigint").alias("_y"))
+    ranks = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    cuts = rows.groupBy(*g).agg(F.kll_sketch_agg_double("_s", F.lit(4096)).alias("_k")).select(*g, F.kll_sketch_get_quantile_double("_k", ranks).alias("_cuts"))
+    # A binary search: the number of cuts at or below the score.
+    steps = F.array(*[F.lit(bins >> i) for i in range(1, bins.bit_length())])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= F.col("_s"), at + step).otherwise(at))
+    per_bin = (
+        _join_groups(rows, cuts, g).withColumn("_at", below)
+        .withColumn("bin", F.col("_at") * 2 + F.coalesce((F.get("_cuts", F.col("_at") - 1) < F.col("_s")).cast("int"), F.lit(0)))
+        .groupBy(*g, "bin").agg(F.sum("_y").alias("pos"), F.sum(1 - F.col("_y")).alias("neg")))
     w = Window.partitionBy(*g).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     with_before = per_bin.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     pairs = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2.0)

@@ -1,12 +1,16 @@
 """Feature preparation: category vocabularies, indexing, one-hot blocks, assembly.
 
-Preparation is a fitted ``pyspark.ml`` pipeline of three stages: one
-multi-column ``StringIndexer`` (a single scan learns every vocabulary), one
-multi-column ``OneHotEncoder`` and a ``VectorAssembler``. Vocabularies are
+Preparation is a fitted ``pyspark.ml`` pipeline: one multi-column
+``StringIndexer`` (a single scan learns every vocabulary), one multi-column
+``OneHotEncoder`` and a ``VectorAssembler``. Vocabularies are
 ordered by frequency, ties by value, and the last (rarest) value of each
 column is the all-zero block. Transforms are JVM expressions; no row data is
-collected. Only the vocabularies themselves reach the driver, and their size
-is checked.
+collected; only the vocabularies themselves reach the driver.
+
+An encoder names its slots after the category values that the index column's
+metadata lists, and it refuses an empty name. A stage between indexer and encoder
+therefore passes the plain numbers on without that list, so that an empty string
+is a category like any other. :func:`layout` names the slots.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,37 +63,46 @@ def fit_indexer(df: DataFrame, cols: Sequence[str], handle_invalid: str = "error
     ).fit(df)
 
 
-def fit_encoder(indexed: DataFrame, cols: Sequence[str]) -> OneHotEncoderModel:
-    """One-hot blocks of n - 1 slots for the indexed ``cols`` (last value all zeros)."""
-    return OneHotEncoder(
-        inputCols=[index_col(c) for c in cols],
+def position_col(c: str) -> str:
+    return f"{c}_position"
+
+
+def fit_encoder(indexed: DataFrame, cols: Sequence[str], handle_invalid: str = "error") -> PipelineModel:
+    """One-hot blocks of n - 1 slots for the indexed ``cols`` (last value all zeros).
+
+    The number of categories comes from the indexer's metadata, so no row is read.
+    A column with a single category is an error.
+    """
+    sizes = {c: len(indexed.schema[index_col(c)].metadata["ml_attr"].get("vals", [])) for c in cols}
+    single = [c for c, n in sizes.items() if n < 2]
+    if single:
+        raise ValueError(f"{', '.join(single)}: a single category has no one-hot block")
+    numbers = ", ".join(f"`{index_col(c)}` + 0D AS `{position_col(c)}`" for c in cols)
+    last = indexed.sparkSession.createDataFrame([[n - 1.0 for n in sizes.values()]], ", ".join(f"`{position_col(c)}` double" for c in cols))
+    encoder = OneHotEncoder(
+        inputCols=[position_col(c) for c in cols],
         outputCols=[onehot_col(c) for c in cols],
         dropLast=True,
-        handleInvalid="error",
-    ).fit(indexed)
+        handleInvalid=handle_invalid,
+    ).fit(last)
+    return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"), encoder])
 
 
 def fit_preparation(df: DataFrame, spec: FeatureSpec = SALARY_FEATURES) -> PipelineModel:
     """Fit vocabularies and blocks on ``df`` and assemble ``spec.features_col``."""
-    cats = list(spec.category_cols)
-    indexer = StringIndexer(
-        inputCols=cats,
-        outputCols=[index_col(c) for c in cats],
-        stringOrderType="frequencyDesc",
-        handleInvalid=spec.handle_invalid,
-    )
-    encoder = OneHotEncoder(
-        inputCols=[index_col(c) for c in cats],
-        outputCols=[onehot_col(c) for c in cats],
-        dropLast=True,
-        handleInvalid="keep" if spec.handle_invalid == "keep" else "error",
-    )
+    indexer = fit_indexer(df, spec.category_cols, spec.handle_invalid)
+    return with_assembler([indexer], df, spec)
+
+
+def with_assembler(indexers: list[StringIndexerModel], df: DataFrame, spec: FeatureSpec) -> PipelineModel:
+    """The whole preparation from fitted indexers; ``df`` gives the columns, its rows are not read."""
+    encoder = fit_encoder(PipelineModel(stages=indexers).transform(df), spec.category_cols, "keep" if spec.handle_invalid == "keep" else "error")
     assembler = VectorAssembler(
-        inputCols=[onehot_col(c) for c in cats] + list(spec.numeric_cols),
+        inputCols=[onehot_col(c) for c in spec.category_cols] + list(spec.numeric_cols),
         outputCol=spec.features_col,
         handleInvalid="error",
     )
-    return Pipeline(stages=[indexer, encoder, assembler]).fit(df)
+    return PipelineModel(stages=[*indexers, *encoder.stages, assembler])
 
 
 def vocabularies(model: PipelineModel | StringIndexerModel) -> dict[str, list[str]]:

@@ -8,11 +8,11 @@ split), then aggregates per model run and split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.functions import salary_label, score_split
-from incomelens.operators import evaluation
+from incomelens.operators import calibration, evaluation
 from incomelens.plans.sql_fragments import LABEL_EXPR
 from incomelens.sources.tables import CENSUS_TEST, CENSUS_TRAIN, SCORED_RECORDS, read_table
 
@@ -65,7 +65,7 @@ AUC_BY_MODEL_SPLIT_SQL = _auc_sql("model_name, split", USABLE_SCORES_SQL)
 
 
 def approx_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC AUC per model run and split from 10,000 score bins: one bounded pass."""
+    """ROC AUC per model run and split from bins between score quantiles, within 0.005."""
     return evaluation.approx_grouped_auc(usable_scores(spark, tables_dir), ["model_name", "split"])
 
 
@@ -211,3 +211,84 @@ SELECT model_name, record_id, score_id, score, scored_at FROM (
   FROM scored_records
 ) WHERE r = 1
 """
+
+
+def score_log_auc_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of every model run and split with its 95% confidence interval, to tell runs apart from chance."""
+    return evaluation.auc_intervals(usable_scores(spark, tables_dir), ["model_name", "split"])
+
+
+SCORE_LOG_AUC_CI_SQL = f"""
+WITH s AS ({USABLE_SCORES_SQL}),
+pos AS (
+  SELECT p.model_name, p.split, p.score_id,
+         avg(CASE WHEN n.score < p.score THEN 1.0 WHEN n.score = p.score THEN 0.5 ELSE 0.0 END) AS share
+  FROM s p JOIN s n ON p.model_name = n.model_name AND p.split = n.split AND p.label = 1 AND n.label = 0 GROUP BY ALL
+),
+neg AS (
+  SELECT n.model_name, n.split, n.score_id,
+         avg(CASE WHEN n.score < p.score THEN 1.0 WHEN n.score = p.score THEN 0.5 ELSE 0.0 END) AS share
+  FROM s n JOIN s p ON p.model_name = n.model_name AND p.split = n.split AND p.label = 1 AND n.label = 0 GROUP BY ALL
+),
+a AS (SELECT model_name, split, avg(share) AS auc, var_samp(share) / count(*) AS v, count(*) AS k FROM pos GROUP BY ALL),
+b AS (SELECT model_name, split, var_samp(share) / count(*) AS v, count(*) AS k FROM neg GROUP BY ALL),
+size AS (SELECT model_name, split, sum(label)::BIGINT AS n_positive, sum(1 - label)::BIGINT AS n_negative FROM s GROUP BY ALL),
+found AS (
+  SELECT size.*, CASE WHEN n_negative = 0 THEN 1.0 WHEN n_positive = 0 THEN 0.0 ELSE a.auc END AS auc,
+         CASE WHEN n_positive > 1 AND n_negative > 1 THEN sqrt(a.v + b.v) END AS std_error
+  FROM size LEFT JOIN a USING (model_name, split) LEFT JOIN b USING (model_name, split)
+)
+SELECT *, auc - 1.959964 * std_error AS lower, auc + 1.959964 * std_error AS upper FROM found
+"""
+
+
+def recalibrate_logged_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct every holdout score by how often such scores came true on the run's training rows.
+
+    Output: score_id, model_name, score, calibrated; runs without labelled
+    training scores are left out. Holdout labels play no part.
+    """
+    train = usable_scores(spark, tables_dir).where("split = 'train'")
+    pools = calibration.isotonic_pools(train, ["model_name"])
+    log = read_table(spark, tables_dir, SCORED_RECORDS).where(F.col("score").isNotNull() & (score_split("split") == "test"))
+    test = log.select("score_id", "model_name", "score").dropDuplicates(["score_id"])
+    found = calibration.calibrated_scores(test, pools, ["model_name"])
+    return test.join(found, ["model_name", "score"]).select("score_id", "model_name", "score", "calibrated")
+
+
+def choose_score_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decision threshold with the best F1 on each run's training scores, and its F1 on holdout scores beside that of 0.5."""
+    scores = usable_scores(spark, tables_dir)
+    stats = evaluation.score_stats(scores.where("split = 'train'"), ["model_name"])
+    ranked = evaluation.prefix_sums(stats, ["model_name"], "score", ["pos", "neg"]).where("pos_total > 0")
+    f1 = 2 * (F.col("pos_total") - F.col("pos_before")) / (2 * F.col("pos_total") - F.col("pos_before") + F.col("neg_total") - F.col("neg_before"))
+    best = ranked.groupBy("model_name").agg(F.max(F.struct(f1.alias("train_f1"), F.col("score").alias("threshold"))).alias("b")).select("model_name", "b.threshold", "b.train_f1")
+    test = scores.where("split = 'test'").join(best, "model_name")
+
+    def test_f1(predicted: Column) -> Column:
+        hits = F.count_if(predicted & (F.col("label") == 1))
+        return F.try_divide(2 * hits, F.count_if(predicted) + F.count_if(F.col("label") == 1))
+
+    tested = test.groupBy("model_name").agg(
+        F.count("*").alias("n_test"), test_f1(F.col("score") >= F.col("threshold")).alias("test_f1"), test_f1(F.col("score") > 0.5).alias("test_f1_default"))
+    return best.join(tested, "model_name", "left").select("model_name", "threshold", "train_f1", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"), "test_f1", "test_f1_default")
+
+
+CHOOSE_SCORE_THRESHOLD_SQL = f"""
+WITH s AS ({USABLE_SCORES_SQL}),
+cuts AS (
+  SELECT model_name, score AS threshold, 2 * sum(sum(label)) OVER up / (sum(count(*)) OVER up + sum(sum(label)) OVER (PARTITION BY model_name)) AS train_f1,
+         sum(sum(label)) OVER (PARTITION BY model_name) AS p
+  FROM s WHERE split = 'train' GROUP BY model_name, score
+  WINDOW up AS (PARTITION BY model_name ORDER BY score DESC)
+),
+best AS (SELECT DISTINCT ON (model_name) model_name, threshold, train_f1 FROM cuts WHERE p > 0 ORDER BY model_name, train_f1 DESC, threshold DESC),
+t AS (SELECT s.*, threshold FROM s JOIN best USING (model_name) WHERE split = 'test'),
+tested AS (
+  SELECT model_name, count(*) AS n_test,
+         2 * count(*) FILTER (score >= threshold AND label = 1) / nullif(count(*) FILTER (score >= threshold) + sum(label), 0) AS test_f1,
+         2 * count(*) FILTER (score > 0.5 AND label = 1) / nullif(count(*) FILTER (score > 0.5) + sum(label), 0) AS test_f1_default
+  FROM t GROUP BY ALL
+)
+SELECT model_name, threshold, train_f1, coalesce(n_test, 0) AS n_test, test_f1, test_f1_default FROM best LEFT JOIN tested USING (model_name)
+"""

@@ -142,6 +142,19 @@ def test_dropped_category_is_all_zero(spark):
     assert got == {"c": [1.0, 0.0], "a": [0.0, 1.0], "b": [0.0, 0.0]}
 
 
+def test_an_empty_string_is_a_category(spark, mid_dir, tmp_out):
+    """A table with "" in workclass is encoded, trains, saves, loads and scores, and reports name the value."""
+    from incomelens.plans.census_profile import clean_train, labelled
+    rows = clean_train(spark, mid_dir).limit(3000).withColumn("workclass", F.when(F.col("record_id") % 3 == 0, "").otherwise(F.col("workclass"))).checkpoint()
+    indexed = features.fit_indexer(rows, ["workclass"]).transform(rows)
+    assert features.fit_encoder(indexed, ["workclass"]).transform(indexed).select("workclass_onehot").count() == rows.count()
+    model = models.fit_classifier(rows, labelled(rows), models.TrainParams.early_stop())
+    models.save_model(model, tmp_out + "/model")
+    scored = models.score(models.load_model(tmp_out + "/model"), rows)
+    assert scored.count() == rows.count()
+    assert "workclass=" in {name for _, name, _ in models.coefficients(model)}
+
+
 def test_wrong_width_scoring_fails(spark, mid_dir):
     model = cm.train_model(spark, mid_dir)
     from pyspark.ml.linalg import Vectors
