@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incomelens.session import scratch_path
+
 FIELD_PATTERN = r',("[^"]*(?:"|$)[^,]*|[^,]*)'
 
 # Columns of a census export, in file order, with their types.
@@ -60,8 +62,11 @@ def classify_lines(lines: DataFrame, n_columns: int = len(EXPORT_COLUMNS)) -> Da
 
     Repeated (file_name, line_no) rows count once and one final carriage
     return is dropped. The header of each file is found through a per-file
-    minimum (one small row per file), not by ordering a whole file in one task.
+    minimum. These positions, one row per file, are written first: Spark then
+    knows their size and, while they are few, broadcasts them, so that a large
+    file's lines need not meet in one place.
     """
+    spark = lines.sparkSession
     base = lines.dropDuplicates(["file_name", "line_no"]).withColumn(
         "line", F.regexp_replace("line", "\r\\z", "")
     )
@@ -70,7 +75,9 @@ def classify_lines(lines: DataFrame, n_columns: int = len(EXPORT_COLUMNS)) -> Da
     headers = (
         base.where(~blank & ~junk).groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
     )
-    tagged = base.join(headers, on="file_name", how="left").withColumn("fields", split_fields("line"))
+    path = scratch_path(spark, "export-headers")
+    headers.write.parquet(path)
+    tagged = base.join(spark.read.schema(headers.schema).parquet(path), on="file_name", how="left").withColumn("fields", split_fields("line"))
     n_fields = F.size("fields")
     kind = (
         F.when(blank, F.lit("blank"))

@@ -105,6 +105,14 @@ def with_assembler(indexers: list[StringIndexerModel], df: DataFrame, spec: Feat
     return PipelineModel(stages=[*indexers, *encoder.stages, assembler])
 
 
+def blocks_of_width(spark: SparkSession, widths: dict[str, int], spec: FeatureSpec) -> PipelineModel:
+    """One-hot blocks of given widths, assembled with the numeric columns; a position past its block is all zeros."""
+    last = spark.createDataFrame([[n - 1.0 for n in widths.values()]], ", ".join(f"`{position_col(c)}` double" for c in widths))
+    encoder = OneHotEncoder(inputCols=[position_col(c) for c in widths], outputCols=[onehot_col(c) for c in widths], handleInvalid="keep").fit(last)
+    assembler = VectorAssembler(inputCols=[onehot_col(c) for c in widths] + list(spec.numeric_cols), outputCol=spec.features_col)
+    return PipelineModel(stages=[encoder, assembler])
+
+
 def vocabularies(model: PipelineModel | StringIndexerModel) -> dict[str, list[str]]:
     """Column -> ordered vocabulary of a fitted preparation (one or several indexers)."""
     stages = [model] if isinstance(model, StringIndexerModel) else [

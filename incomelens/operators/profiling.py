@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on the distinct values of the column a contingency table pivots
-# on; beyond it the wide table is not a sensible report.
+from incomelens.operators.evaluation import prefix_sums
 
 _STATS = ("n", "mean", "stddev", "min", "max")
 
@@ -107,11 +106,12 @@ def frequency_rank(counts: DataFrame, group_cols: Sequence[str], value_col: str
                    count_col: str = "n", rank_col: str = "idx", start: int = 0) -> DataFrame:
     """Rank values within each group by count descending, then value ascending.
 
-    This is the order of a frequency-sorted vocabulary; the window holds one
-    group's distinct values, which a vocabulary bounds.
+    This is the order of a frequency-sorted vocabulary. Ranks come from prefix sums
+    over ranges, so a column with very many values is not one task.
     """
-    w = Window.partitionBy(*group_cols).orderBy(F.col(count_col).desc(), F.col(value_col).asc())
-    return counts.withColumn(rank_col, (F.row_number().over(w) - F.lit(1 - start)).cast(T.IntegerType()))
+    order = F.struct((-F.col(count_col)).alias("less"), F.col(value_col).alias("value"))
+    ranked = prefix_sums(counts.select("*", order.alias("_order"), F.lit(1).alias("_one")), group_cols, "_order", ["_one"])
+    return ranked.select(*counts.columns, (F.col("_one_before") + start).cast(T.IntegerType()).alias(rank_col))
 
 
 def top_k_per_group(

@@ -98,10 +98,7 @@ def load_census_exports(spark: SparkSession, tables_dir: str, work_dir: str | No
     work_dir = work_dir or scratch_path(spark, "exports")
     files = write_export_files(read_table(spark, tables_dir, CENSUS_CSV_LINES), f"{work_dir}/files",
                                single_file=False)
-    classified = csv_lines.classify_lines(read_export_lines(spark, files))
-    classified = classified.withColumn(
-        "line", F.when(F.col("kind") == "header", F.regexp_replace("line", "^﻿", "")).otherwise(F.col("line"))
-    ).persist()
+    classified = csv_lines.classify_lines(read_export_lines(spark, files)).persist()
     try:
         classified.where(F.col("kind") == "malformed").select(
             "file_name", "line_no", "n_fields", "line").write.parquet(f"{work_dir}/quarantine")

@@ -10,7 +10,10 @@ can be listed with ``unseen_category_rows``.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -181,7 +184,6 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _layout_sql() -> str:
     blocks = []
-    offset = "0"
     for c in FEATURE_CATEGORY_COLUMNS:
         blocks.append(
             f"SELECT '{c}' AS source, value, idx, k FROM ("
@@ -190,7 +192,6 @@ def _layout_sql() -> str:
         )
     order = ", ".join(f"('{c}', {i})" for i, c in enumerate(FEATURE_CATEGORY_COLUMNS))
     nums = ", ".join(f"('{c}', {i})" for i, c in enumerate(SALARY_FEATURES.numeric_cols))
-    del offset
     return f"""
 WITH c AS (SELECT * FROM census_train WHERE {CLEAN_WHERE}),
 v AS ({" UNION ALL ".join(blocks)}),
@@ -317,22 +318,18 @@ def evaluate_refit_on_test(spark: SparkSession, tables_dir: str, model_path: str
         model_path = scratch_path(spark, "salary-model")
         models.save_model(train_model(spark, tables_dir, TrainParams(REG_PARAM)), model_path)
     model = models.load_model(model_path)
-    (_, _, intercept), *slots = models.coefficients(model)
-    weights: dict[str, list[float]] = {}
-    for (_, column, _), (_, _, w) in zip(features.layout(models.preparation_of(model)), slots):
-        weights.setdefault(column, []).append(w)
+    spec = features.SALARY_FEATURES
+    widths = Counter(column for _, column, _ in features.layout(models.preparation_of(model)))
+    blocks = features.blocks_of_width(spark, {c: widths[c] for c in spec.category_cols}, spec)
+    classifier = PipelineModel(stages=[x for x in (models.scaler_of(model), models.classifier_of(model)) if x])
 
     def scored(rows: DataFrame, split: str) -> DataFrame:
-        categories = list(features.SALARY_FEATURES.category_cols)
-        indexer = features.fit_indexer(rows, categories)
-        margin = F.lit(intercept)
-        for c in features.SALARY_FEATURES.numeric_cols:
-            margin += F.col(c) * weights[c][0]
-        for c, values in zip(categories, indexer.labelsArray):
-            at = F.col(features.index_col(c)).cast("int")
-            own = F.array(*[F.lit(w) for w in weights.get(c, [])[: len(values) - 1]]).cast("array<double>")
-            margin += F.coalesce(F.get(own, at), F.lit(0.0))
-        return indexer.transform(labelled(rows)).select("label", margin.alias("margin"), F.lit(split).alias("split"))
+        indexer = features.fit_indexer(rows, spec.category_cols)
+        # The last value of a vocabulary has no slot; nor has any position past the block.
+        places = [F.when(F.col(index_col(c)) < len(values) - 1, F.col(index_col(c))).otherwise(float(widths[c])).alias(features.position_col(c))
+                  for c, values in zip(spec.category_cols, indexer.labelsArray)]
+        prepared = blocks.transform(indexer.transform(labelled(rows)).select("label", *spec.numeric_cols, *places))
+        return classifier.transform(prepared).select("label", as_array("rawPrediction")[1].alias("margin"), F.lit(split).alias("split"))
 
     both = scored(clean_train(spark, tables_dir), "train").unionByName(scored(clean_test(spark, tables_dir), "test"))
     return evaluation.grouped_auc(both, ["split"], score_col="margin").select("split", "n_rows", "auc")

@@ -115,7 +115,7 @@ def quarantine_marker_rows(spark: SparkSession, tables_dir: str, out_dir: str |
     ]
     both = tagged[0].unionByName(tagged[1])
     both.write.partitionBy("source", "status").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.schema(both.schema).parquet(out_dir)
     return back.where(F.col("status") == "quarantined").select("source", "record_id", "bad_columns")
 
 
@@ -257,12 +257,15 @@ def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     # First collapse to one row per distinct (source, column, value); the
     # second aggregation then sees only distinct values.
     per_value = long.groupBy("source", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("source", "column").agg(
+    found = per_value.groupBy("source", "column").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(trim_spaces("value") == MISSING_MARKER, F.col("n")).otherwise(0)).alias("markers"),
         F.count("value").alias("distinct_values"),
     )
+    # An empty table still has a row for each column.
+    listed = spark.createDataFrame([(s, c) for s in ("train", "test") for c in STRING_PROFILE_COLUMNS], "source string, column string")
+    return listed.join(found, ["source", "column"], "left").fillna(0)
 
 
 def _quality_sql(table: str, source: str, col: str) -> str:
