@@ -65,8 +65,8 @@ def arrival_stream(spark: SparkSession, tables_dir: str, opts: StreamOptions,
 def _each_message_once(spark: SparkSession, opts: StreamOptions, handle: Callable[[DataFrame, int], None]):
     """A micro-batch function that gives ``handle`` the messages no earlier batch had.
 
-    Their ids are stored by arrival day, so only the days of a batch are read
-    back. A replayed batch leaves its own ids out of the comparison and hence
+    Their ids are stored in order of arrival day, so that reading back the days of
+    a batch skips most files and a batch writes few. A replayed batch leaves its own ids out of the comparison and hence
     gets the same messages again.
     """
     seen_dir = f"{opts.out_dir}/_message_ids"
@@ -78,7 +78,7 @@ def _each_message_once(spark: SparkSession, opts: StreamOptions, handle: Callabl
         fresh = messages.join(seen.where(F.col("_day").isin(days)), ["arrival_id", "_day"], "left_anti").persist()
         try:
             handle(fresh.select(*batch.columns), batch_id)
-            snapshots.write_snapshot(fresh.select("arrival_id", "_day"), seen_dir, batch_id, ("_day",))
+            snapshots.write_snapshot(fresh.select("arrival_id", "_day").repartitionByRange("_day", "arrival_id").sortWithinPartitions("_day"), seen_dir, batch_id)
         finally:
             fresh.unpersist()
             messages.unpersist()
@@ -101,25 +101,20 @@ def _run(writer, opts: StreamOptions, name: str) -> None:
 
 # ---------------------------------------------------------------- current versions
 
-def stream_current_arrivals(spark: SparkSession, tables_dir: str, opts: StreamOptions | None = None,
-                            source_dir: str | None = None) -> DataFrame:
-    """The table of current record versions, fed by every micro-batch.
+def streaming_current_arrivals(spark: SparkSession, tables_dir: str, opts: StreamOptions | None = None,
+                               source_dir: str | None = None) -> DataFrame:
+    """The table of current record versions, kept up to date by every micro-batch.
 
-    A batch appends the latest version of each of its records; reading merges
-    the batches, latest per record_id by arrived_at, then arrival_id. The merge
-    does not depend on order or batching, and a replayed batch rewrites its own
-    rows.
+    A batch merges the latest version of each of its records into a
+    ``snapshots.MergedRuns`` table, which is right after every batch. Latest means
+    by arrived_at, then arrival_id, so neither batching nor order matter, and a
+    replayed batch rewrites its own rows.
     """
     opts = _options(spark, opts, "current-arrivals-stream")
-    order = ["arrived_at", "arrival_id"]
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_snapshot(dedup.latest_per_key(batch, ["record_id"], order), f"{opts.out_dir}/versions", batch_id)
-
     stream = arrival_stream(spark, tables_dir, opts, source_dir)
-    _run(stream.writeStream.foreachBatch(append), opts, "current")
-    versions = snapshots.read_all_batches(spark, f"{opts.out_dir}/versions", stream.schema)
-    return dedup.latest_per_key(versions, ["record_id"], order)
+    table = snapshots.MergedRuns(f"{opts.out_dir}/versions", stream.schema, lambda rows: dedup.latest_per_key(rows, ["record_id"], ["arrived_at", "arrival_id"]))
+    _run(stream.writeStream.foreachBatch(table.add), opts, "current")
+    return table.read(spark)
 
 
 # ---------------------------------------------------------------- validation and scoring

@@ -79,12 +79,12 @@ def test_current_versions_independent_of_batching_and_restarts(spark, mid_dir, t
     for p in files[:2]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     opts = st.StreamOptions(out_dir=tmp_out + "/cur", max_files_per_trigger=1)
-    st.stream_current_arrivals(spark, mid_dir, opts, source_dir=src)
+    st.streaming_current_arrivals(spark, mid_dir, opts, source_dir=src)
     for p in files[2:]:
         os.link(p, os.path.join(src, os.path.basename(p)))
-    resumed = st.stream_current_arrivals(spark, mid_dir, opts, source_dir=src)
+    resumed = st.streaming_current_arrivals(spark, mid_dir, opts, source_dir=src)
     assert_same(resumed, ar.CURRENT_ARRIVALS_SQL, mid_dir)
-    again = st.stream_current_arrivals(spark, mid_dir, opts, source_dir=src)
+    again = st.streaming_current_arrivals(spark, mid_dir, opts, source_dir=src)
     assert_rows_close(again.collect(), resumed.collect())
 
 
@@ -115,7 +115,7 @@ def _oldest_last(mid_dir, folder, n):
 @pytest.mark.parametrize("job, sql", [
     (st.streaming_validate_arrivals, st.STREAMING_VALIDATE_ARRIVALS_SQL),
     (st.streaming_arrival_counts, st.STREAMING_ARRIVAL_COUNTS_SQL),
-    (st.stream_current_arrivals, ar.CURRENT_ARRIVALS_SQL),
+    (st.streaming_current_arrivals, ar.CURRENT_ARRIVALS_SQL),
 ])
 def test_streams_keep_messages_however_late(spark, mid_dir, tmp_out, job, sql):
     _oldest_last(mid_dir, tmp_out + "/late", 4)
