@@ -6,7 +6,8 @@ such as "credential", and every string of a list that has one near it, on
 whatever line. It is compressed together with the text around it,
 by a compressor that already knows common identifiers; the bytes it adds are
 its novelty. Words and identifiers repeat something and add little, random
-strings add nearly all of their entropy. Every copy of a random string counts as
+strings add nearly all of their entropy. A string that reads as joined words is
+taken for a name and not measured. Every copy of a random string counts as
 a finding, wherever it stands in the document.
 """
 
@@ -36,6 +37,7 @@ _LONG = 16
 _STRING = re.compile(rb"[a-z0-9+/_=-]{%d,}" % _LONG)
 #: What to look for in a string that is not random as a whole: a value behind a name, then parts between any signs.
 _PARTS = [re.compile(rb"[%s]{%d,}=*" % (signs, _LONG)) for signs in (b"a-z0-9+/_-", b"a-z0-9")]
+_WORD, _DIGIT, _VOWEL = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), re.compile(rb"[0-9]"), re.compile(rb"[aeiouyAEIOUY]")
 _KEY_EDGE = re.compile(rb"-----(begin|end) [a-z0-9 ]{0,40}private key(?: block)?-----")
 _IDENTIFIERS = b" ".join(
     b"username password passwd secret token api_key access_key private_key public_key client_id client_secret "
@@ -58,6 +60,16 @@ def novelty(press: zstandard.ZstdCompressor, before: bytes, candidate: bytes, af
     return (len(press.compress(around + candidate)) - len(press.compress(around))) / len(candidate)
 
 
+def is_name(candidate: bytes) -> bool:
+    """Whether a string reads as words joined by case or signs, as identifiers do.
+
+    Such a string has no digits, its words have four letters on average, and those
+    of four and more have a vowel. Few random strings look like that.
+    """
+    words = _WORD.findall(candidate)
+    return not _DIGIT.search(candidate) and 0 < 4 * len(words) <= sum(map(len, words)) and all(len(w) < 4 or len(w) < 16 and _VOWEL.search(w) for w in words)
+
+
 def copies(random: set[bytes], raw: bytes, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Where strings of ``random`` occur within ``places`` of a text; those that overlap are one."""
     sizes: dict[bytes, set[int]] = {}
@@ -112,7 +124,7 @@ def find_secrets(text: str | None, least_novelty: float, press: zstandard.ZstdCo
 
     def measure(a: int, b: int, parts: list[re.Pattern[bytes]]) -> None:
         own = raw[a:b]
-        if own in random or own.isalpha() and own.lower() == own:
+        if own in random or own.isalpha() and own.lower() == own or is_name(own):
             return
         if novelty(press, raw[max(0, a - _AROUND) : a], own, raw[b : b + _AROUND]) >= least_novelty:
             random.add(own)
