@@ -1,15 +1,19 @@
-"""Toxicity of documents by two language models with shared smoothing.
-
-One model is learned from toxic texts and one from ordinary texts. As in
-Kneser-Ney smoothing, a word counts once for each context that it occurs in,
-here a text. Both models add the same few texts to every word, shared out as
-toxic and ordinary texts are overall, so a word seen in few texts is about as
-likely in either model and says little.
-
-Toxic texts are mostly ordinary. A text is therefore read in short passages of
-equal length, and the log-likelihoods of all words of a passage are compared and
-divided by their number. The most toxic passage decides; as a long text has more
-passages to pick from, its odds are divided by their number.
+"""Toxicity of documents by two Kneser-Ney language models with shared backoff.
+
+One model is learned from toxic texts and one from ordinary texts. Each gives
+the probability of a word after its predecessor:
+
+* An absolute discount is taken from every count of a word pair. What it takes
+  goes to the word's own probability, for which a word counts once for each
+  different word that it follows.
+* These counts are discounted in turn, in favour of those of both classes
+  together. How much the discounts take is also counted over both classes, so a
+  rare word or pair is about as likely in either model and says little.
+
+Toxic texts are mostly ordinary, and the plain difference of both log-likelihoods
+by length would hide a few insults. The likelihood ratios of all words are
+therefore averaged by a power mean, in which toxic words weigh more. It is
+independent of a text's length, too.
 """
 
 from __future__ import annotations
@@ -21,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incomelens.llm.text import portions, word_hashes
+from incomelens.llm.text import mix, portions, word_hashes
+from incomelens.session import checkpoint_dir
 from incomelens.sources.tables import read_table
 
-#: Texts that the smoothing adds to every word.
-SHARED = 4
-#: Words of a passage, at most.
-PASSAGE = 4
+#: Taken from the count of every word pair, and from the number of words that a word follows.
+PAIR_DISCOUNT, WORD_DISCOUNT = 8, 2
+#: Exponent of the mean over a text's words; 0 would be the plain mean of their log-ratios.
+POWER = 2
 _BROADCAST_ROWS = 5_000_000
 _PORTION = 1 << 22
+_GROUP = 1 << 24
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -39,102 +45,176 @@ def words_of(text: str | None) -> np.ndarray:
     return word_hashes(words)[2].view(np.int64)
 
 
-def passages(n: int) -> np.ndarray:
-    """First word of every passage of a text of ``n`` words."""
-    count = -(-n // PASSAGE)
-    return np.arange(count) * n // max(count, 1)
+def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predecessor (0 at the start of a text) and hash of every word, and the number of words of each text."""
+    own = [words_of(t) for t in texts]
+    sizes = np.array([len(x) for x in own], np.int64)
+    word = np.concatenate([np.empty(0, np.int64), *own])
+    before = np.append(np.zeros(1, np.int64), word)[: len(word)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return before, word, sizes
 
 
-def fit_models(texts: DataFrame, shared: float = SHARED) -> DataFrame:
-    """Rows (word, ratio) from (text, toxic): log of toxic over ordinary probability of every word seen.
+def _term(before: np.ndarray | None, word: np.ndarray | None) -> np.ndarray:
+    """Key in the model of a word, of a predecessor, or of a pair of both."""
+    if before is None:
+        return word
+    key = before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(~key if word is None else key + word.view(np.uint64)).view(np.int64)
 
-    Texts that occur more than once count once. The ratio of any other word is 0.
-    """
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Rows (before, word, ordinary, toxic): how often a word follows another in the different texts of each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
             for a, b in portions([len(t) for t in texts], _PORTION):
-                own = [np.unique(words_of(t)) for t in texts[a:b]]
-                word, at = np.unique(np.concatenate(own), return_inverse=True)
-                kind = np.repeat(toxic[a:b], [len(x) for x in own])
-                seen = [np.bincount(at[kind == k], minlength=len(word)).astype(np.int64) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word, *seen)], ["word", "ordinary", "toxic"])
-
-    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "word long, ordinary long, toxic long").groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
-    ordinary, toxic = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    if not ordinary or not toxic:
-        return counts.where("false").select("word", F.lit(0.0).alias("ratio"))
-    added = shared / (ordinary + toxic)
-    odds = (F.col("toxic") + added * toxic) / (F.col("ordinary") + added * ordinary)
-    return counts.select("word", (F.log(odds) - F.log(F.lit(toxic / ordinary))).alias("ratio"))
+                before, word, sizes = _pairs(texts[a:b])
+                order = np.lexsort((before, word))
+                before, word, kind = before[order], word[order], np.repeat(toxic[a:b], sizes)[order]
+                first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(before) != 0))[: len(word)])
+                if len(first):
+                    seen = np.add.reduceat(kind, first)
+                    columns = before[first], word[first], np.diff(first, append=len(word)) - seen, seen
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["before", "word", "ordinary", "toxic"])
+
+    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "before long, word long, ordinary long, toxic long")
+    return counts.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def fit_models(texts: DataFrame) -> DataFrame:
+    """Rows (term, ratio) from (text, toxic): all that tells how much likelier a word is in toxic texts.
+
+    The log-ratio of a word is that of its pair with its predecessor, if the
+    pair is a term, or else the sum of the predecessor's and the word's own.
+    Terms that are not listed have ratio 0. Texts that occur more than once
+    count once. Without texts of both classes no term is listed.
+    """
+    checkpoint_dir(texts.sparkSession)
+    over = [f"greatest({kind} - {PAIR_DISCOUNT}, 0)" for kind in ("ordinary", "toxic")]
+    # One row for the word, one for its predecessor and one for both; sums of what is left after the discount, by class.
+    rows = f"""stack(3,
+        NULL, word, bigint(ordinary > 0), bigint(toxic > 0), 1L, 0L,
+        before, NULL, {over[0]}, {over[1]}, ordinary + toxic, least(ordinary + toxic, {PAIR_DISCOUNT}),
+        before, word, {over[0]}, {over[1]}, 0L, 0L) AS (before, word, ordinary, toxic, n, taken)"""
+    sums = count_pairs(texts).selectExpr(rows).where("n > 0 OR ordinary + toxic > 0").groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "n", "taken")]).checkpoint()
+
+    words = sums.where("before IS NULL").selectExpr("word", *[f"greatest({k} - {WORD_DISCOUNT}, 0) AS {k}" for k in ("ordinary", "toxic")], "n", f"least(n, {WORD_DISCOUNT}) AS taken", "ordinary > 0 AS in_ordinary", "toxic > 0 AS in_toxic")
+    ordinary, toxic, n, taken, *classes = words.agg(*[F.sum(c) for c in ("ordinary", "toxic", "n", "taken")], F.max("in_ordinary"), F.max("in_toxic")).first()
+    shared = F.col("n") / (n or 1)
+    left = 1 - (taken or 0) / (n or 1)
+    words = words.select("word", *[(left * F.col(k) / total + (1 - left) * shared if total else shared).alias(f"{k}_word") for k, total in (("ordinary", ordinary), ("toxic", toxic))])
+
+    # A class without pairs beyond the discount leaves everything to the word's own probability.
+    contexts = sums.where("word IS NULL AND ordinary + toxic > 0").selectExpr(
+        "before", "1 - taken / n AS left", "ordinary AS ordinary_all", "toxic AS toxic_all", *[f"if({k} > 0, taken / n, 1) AS {k}_rest" for k in ("ordinary", "toxic")]
+    )
+    found = sums.where("before IS NOT NULL AND word IS NOT NULL").select("before", "word", "ordinary", "toxic").join(contexts, "before").join(words, "word")
+    likely = [f"(if({k}_all > 0, left * {k} / {k}_all, 0) + {k}_rest * {k}_word)" for k in ("toxic", "ordinary")]
+    none = F.lit(None).cast("long")
+    terms = (
+        found.selectExpr("before", "word", f"ln({likely[0]} / {likely[1]}) AS ratio")
+        .union(contexts.select("before", none, F.log(F.col("toxic_rest") / F.col("ordinary_rest"))))
+        .union(words.select(none, "word", F.log(F.col("toxic_word") / F.col("ordinary_word"))))
+    )
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch.column(i).fill_null(0).to_numpy() for i in (0, 1))
+            key = np.where(batch.column(0).is_null(), word, np.where(batch.column(1).is_null(), _term(before, None), _term(before, word)))
+            yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(2)], ["term", "ratio"])
+
+    # A predecessor is listed even at ratio 0, as it announces pairs. Without texts of both classes there is nothing to tell.
+    return terms.where(F.col("before").isNotNull() | (F.col("ratio") != 0)).where(F.lit(all(classes))).mapInArrow(name, "term long, ratio double").checkpoint()
+
+
+def _evidence(texts: list[str | None], known: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Evidence of each text by the sorted terms ``known``."""
+
+    def look_up(terms: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        return np.where(known[at] == terms, ratio[at], np.nan)
+
+    found = np.zeros(len(texts))
+    before, word, sizes = _pairs(texts)
+    if not len(word) or not len(known):
+        return found
+    distinct, at = np.unique(np.append(word, 0), return_inverse=True)
+    own, context = np.nan_to_num(look_up(distinct))[at[:-1]], look_up(_term(distinct, None))
+    place = np.append(at[-1], at[:-1])[: len(word)]
+    place[before == 0] = at[-1]
+    context = context[place]
+    total = own + np.nan_to_num(context)
+    # Only predecessors that are terms have pairs.
+    some = np.flatnonzero(~np.isnan(context))
+    pair = look_up(_term(before[some], word[some]))
+    total[some] = np.where(np.isnan(pair), total[some], pair)
+    full = sizes > 0
+    found[full] = np.log(np.add.reduceat(np.exp(POWER * total), (np.cumsum(sizes) - sizes)[full]) / sizes[full]) / POWER
+    return found
 
 
 def evidence(texts: DataFrame, ratios: DataFrame, broadcast_rows: int = _BROADCAST_ROWS) -> DataFrame:
-    """Replace ``text`` by ``evidence``, the mean log-ratio of its most toxic passage, and ``n_passages``.
+    """Replace ``text`` by ``evidence``, the logarithm of the power mean of its words' likelihood ratios.
 
-    A text without words has one passage of evidence 0. Up to ``broadcast_rows``
-    words are sent to every task; more are joined to the words of the texts.
+    A text without words has evidence 0. Up to ``broadcast_rows`` terms are sent
+    to every task. More are joined to the different terms of each group of
+    texts, so that a frequent word travels once per group.
     """
     others = [c for c in texts.columns if c != "text"]
     schema = "".join(f"`{c}` {t}, " for c, t in texts.select(others).dtypes)
     if ratios.count() > broadcast_rows:
-
-        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(0).to_pylist()
-                for a, b in portions([len(t or "") for t in texts], _PORTION):
-                    words = [x if len(x) else np.zeros(1, np.int64) for x in map(words_of, texts[a:b])]
-                    starts = [passages(len(x)) for x in words]
-                    sizes = [len(x) for x in words]
-                    row = np.repeat(np.arange(a, b), sizes)
-                    part = np.concatenate([np.repeat(np.arange(len(s)), np.diff(s, append=n)) for s, n in zip(starts, sizes)])
-                    count = np.repeat([len(s) for s in starts], sizes)
-                    yield pa.RecordBatch.from_arrays(
-                        [*[c.take(pa.array(row)) for c in batch.columns[1:]], *map(pa.array, (part, count, np.concatenate(words)))],
-                        [*batch.schema.names[1:], "part", "n_passages", "word"],
-                    )
-
-        rows = texts.select("text", *others, F.monotonically_increasing_id().alias("row")).mapInArrow(spread, f"{schema}row long, part long, n_passages long, word long")
-        means = rows.join(ratios, "word", "left").groupBy("row", "part", "n_passages", *others).agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean"))
-        return means.groupBy("row", "n_passages", *others).agg(F.max("mean").alias("evidence")).select(*others, "evidence", "n_passages")
-
+        return _joined_evidence(texts.select("text", *others), ratios, schema)
     table = ratios.toArrow()
-    known, ratio = table["word"].to_numpy(), table["ratio"].to_numpy()
+    known, ratio = table["term"].to_numpy(), table["ratio"].to_numpy()
     order = np.argsort(known)
-    # The last entry stands for all words that are not known.
-    known, ratio = known[order], np.append(ratio[order], 0.0).astype(np.float32)
+    known, ratio = known[order], ratio[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, count = [], []
-            for text in batch.column(0).to_pylist():
-                words = words_of(text)
-                starts = passages(len(words))
-                count.append(max(1, len(starts)))
-                if not len(words) or not len(known):
-                    found.append(0.0)
-                    continue
-                at = np.searchsorted(known, words)
-                at[known[np.minimum(at, len(known) - 1)] != words] = len(known)
-                found.append(float((np.add.reduceat(ratio[at].astype(float), starts) / np.diff(starts, append=len(words))).max()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64()), pa.array(count, pa.int64())], [*batch.schema.names[1:], "evidence", "n_passages"])
-
-    return texts.select("text", *others).mapInArrow(run, f"{schema}evidence double, n_passages long")
+            texts = batch.column(0).to_pylist()
+            found = [_evidence(texts[a:b], known, ratio) for a, b in portions([len(t or "") for t in texts], _PORTION)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate([np.empty(0), *found]))], [*batch.schema.names[1:], "evidence"])
 
+    return texts.select("text", *others).mapInArrow(run, f"{schema}evidence double")
 
-def fit_scale(scored: DataFrame) -> tuple[float, float]:
-    """Slope and intercept that turn evidence into the log-odds of ``toxic``, by Newton's method on a histogram.
 
-    The logarithm of the number of passages is taken off the log-odds.
-    """
-    bins = scored.groupBy(F.round("evidence", 2).alias("x"), F.round(F.log("n_passages"), 1).alias("less"), "toxic").count().toPandas()
+def _joined_evidence(texts: DataFrame, ratios: DataFrame, schema: str) -> DataFrame:
+    """Evidence by a model of any size. Equal rows are scored once, so they cannot fill a group."""
+    others = texts.columns[1:]
+    groups = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _GROUP + 1
+    once = texts.groupBy(*texts.columns).agg(F.count("*").alias("times in all")).withColumn("group of texts", F.pmod(F.xxhash64(*texts.columns), F.lit(groups)))
+
+    def list_terms(group: pa.Table) -> pa.Table:
+        texts, found = group["text"].to_pylist(), []
+        for a, b in portions([len(t or "") for t in texts], _PORTION):
+            before, word, _ = _pairs(texts[a:b])
+            found.append(np.unique(np.concatenate([word, _term(before, None), _term(before, word)])))
+        terms = np.unique(np.concatenate(found))
+        return pa.table({"group of texts": np.full(len(terms), group["group of texts"][0].as_py()), "term": terms})
+
+    def score(group: pa.Table, terms: pa.Table) -> pa.Table:
+        order, texts = np.argsort(terms["term"].to_numpy()), group["text"].to_pylist()
+        known, ratio = terms["term"].to_numpy()[order], terms["ratio"].to_numpy()[order]
+        found = [_evidence(texts[a:b], known, ratio) for a, b in portions([len(t or "") for t in texts], _PORTION)]
+        return group.select([*others, "times in all"]).append_column("evidence", pa.array(np.concatenate([np.empty(0), *found])))
+
+    asked = once.select("group of texts", "text").groupBy("group of texts").applyInArrow(list_terms, "`group of texts` long, term long")
+    known = asked.join(ratios, "term").select("group of texts", "term", "ratio")
+    scored = once.groupBy("group of texts").cogroup(known.groupBy("group of texts")).applyInArrow(score, f"{schema}`times in all` long, evidence double")
+    return scored.withColumn("times in all", F.explode(F.sequence(F.lit(1).cast("long"), "times in all"))).drop("times in all")
+
+
+def fit_scale(scored: DataFrame) -> tuple[float, float]:
+    """Slope and intercept that turn evidence into the log-odds of ``toxic``, by Newton's method on a histogram."""
+    bins = scored.groupBy(F.round("evidence", 2).alias("x"), "toxic").count().toPandas()
     x, y, n = bins["x"].to_numpy(float), bins["toxic"].to_numpy(float), bins["count"].to_numpy(float)
     if not len(x):
         return 1.0, 0.0
     design, w, ridge = np.stack([x, np.ones(len(x))], 1), np.zeros(2), np.diag([1.0, 1e-3])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w - bins["less"].to_numpy(float), -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
         step = np.linalg.solve(design.T * (n * p * (1 - p)) @ design + ridge, design.T @ (n * (y - p)) - ridge @ w)
         w += np.clip(step, -2, 2)
         if abs(step).max() < 1e-8:
@@ -152,7 +232,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ratios = fit_models(labelled)
     slope, base = fit_scale(evidence(labelled, ratios))
     found = evidence(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ratios)
-    return found.select("doc_id", (1 / (1 + F.col("n_passages") * F.exp(-(F.col("evidence") * slope + base)))).alias("score"))
+    return found.select("doc_id", (1 / (1 + F.exp(-(F.col("evidence") * slope + base)))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
