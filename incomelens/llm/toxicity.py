@@ -63,24 +63,44 @@ def _term(before: np.ndarray | None, word: np.ndarray | None) -> np.ndarray:
     return mix(~key if word is None else key + word.view(np.uint64)).view(np.int64)
 
 
+def frequent_words(texts: DataFrame, fraction: float = 0.01, most: int = 1000) -> np.ndarray:
+    """Hashes of the most frequent words in a sample of texts. They only decide which words are spread over many tasks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, n = np.unique(_pairs(batch.column(0).to_pylist())[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+
+    counts = texts.select("text").sample(fraction, seed=1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()], np.int64)
+
+
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """Rows (before, word, ordinary, toxic): how often a word follows another in the different texts of each class."""
+    """Rows (before, word, ordinary, toxic): how often a word follows another in the different texts of each class.
+
+    All pairs of a word go to one task, where they compress well and their sums
+    are complete. Those of frequent words are dealt to many tasks by predecessor.
+    """
+    frequent = frequent_words(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
-            for a, b in portions([len(t) for t in texts], _PORTION):
+            for a, b in portions([len(t) for t in texts], 2 * _PORTION):
                 before, word, sizes = _pairs(texts[a:b])
                 order = np.lexsort((before, word))
                 before, word, kind = before[order], word[order], np.repeat(toxic[a:b], sizes)[order]
                 first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(before) != 0))[: len(word)])
                 if len(first):
                     seen = np.add.reduceat(kind, first)
-                    columns = before[first], word[first], np.diff(first, append=len(word)) - seen, seen
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["before", "word", "ordinary", "toxic"])
-
-    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "before long, word long, ordinary long, toxic long")
-    return counts.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+                    count = np.diff(first, append=len(word)) - seen
+                    before, word = before[first], word[first]
+                    # Sorted hashes: the highest bits of a predecessor keep its neighbours together.
+                    task = word ^ np.where(np.isin(word, frequent), before >> 57, 0)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before, word, task, count, seen)], ["before", "word", "task", "ordinary", "toxic"])
+
+    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "before long, word long, task long, ordinary long, toxic long")
+    return counts.repartition("task").groupBy("task", "before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).drop("task")
 
 
 def fit_models(texts: DataFrame) -> DataFrame:
