@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.llm.text import mix, portions, word_hashes
-from incomelens.session import checkpoint_dir
+from incomelens.session import discard, scratch_path
 from incomelens.sources.tables import read_table
 
 #: Taken from the count of every word pair, and from the number of words that a word follows.
@@ -36,6 +36,8 @@ POWER = 2
 _BROADCAST_ROWS = 5_000_000
 _PORTION = 1 << 22
 _GROUP = 1 << 24
+_SHARES = 256
+_WAITING = 1 << 21
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -75,11 +77,29 @@ def frequent_words(texts: DataFrame, fraction: float = 0.01, most: int = 1000) -
     return np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()], np.int64)
 
 
+def _sum_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Rows word, predecessor and two counts: every pair once, in order, with its counts added up."""
+    if not pairs.shape[1]:
+        return pairs
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+    first = np.flatnonzero(np.append(True, (np.diff(pairs[:2]) != 0).any(0)))
+    return np.concatenate([pairs[:2, first], np.add.reduceat(pairs[2:], first, axis=1)])
+
+
+def _pack(pairs: np.ndarray) -> bytes:
+    return pa.compress(pairs.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 32 * size, codec="zstd"), np.int64).reshape(4, size)
+
+
 def count_pairs(texts: DataFrame) -> DataFrame:
     """Rows (before, word, ordinary, toxic): how often a word follows another in the different texts of each class.
 
-    All pairs of a word go to one task, where they compress well and their sums
-    are complete. Those of frequent words are dealt to many tasks by predecessor.
+    Words are dealt into shares, and all pairs of a word are summed in one of them. Those of
+    frequent words are dealt to many shares by predecessor. The pairs that a portion of text
+    has for a share travel as one compressed block, less than half as large as single rows.
     """
     frequent = frequent_words(texts)
 
@@ -88,19 +108,34 @@ def count_pairs(texts: DataFrame) -> DataFrame:
             texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
             for a, b in portions([len(t) for t in texts], 2 * _PORTION):
                 before, word, sizes = _pairs(texts[a:b])
-                order = np.lexsort((before, word))
-                before, word, kind = before[order], word[order], np.repeat(toxic[a:b], sizes)[order]
-                first = np.flatnonzero(np.append(True, (np.diff(word) != 0) | (np.diff(before) != 0))[: len(word)])
-                if len(first):
-                    seen = np.add.reduceat(kind, first)
-                    count = np.diff(first, append=len(word)) - seen
-                    before, word = before[first], word[first]
-                    # Sorted hashes: the highest bits of a predecessor keep its neighbours together.
-                    task = word ^ np.where(np.isin(word, frequent), before >> 57, 0)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before, word, task, count, seen)], ["before", "word", "task", "ordinary", "toxic"])
-
-    counts = texts.select("text", "toxic").distinct().mapInArrow(count, "before long, word long, task long, ordinary long, toxic long")
-    return counts.repartition("task").groupBy("task", "before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).drop("task")
+                kind = np.repeat(toxic[a:b], sizes)
+                pairs = _sum_pairs(np.stack([word, before, 1 - kind, kind]))
+                share = (pairs[0] ^ np.where(np.isin(pairs[0], frequent), pairs[1] >> 57, 0)) % _SHARES
+                order = np.argsort(share, kind="stable")
+                shares, first = np.unique(share[order], return_index=True)
+                blocks = np.split(pairs[:, order], first[1:], axis=1) if len(first) else []
+                yield pa.RecordBatch.from_arrays([pa.array(shares), pa.array([x.shape[1] for x in blocks], pa.int64()), pa.array([_pack(x) for x in blocks], pa.binary())], ["share", "size", "pairs"])
+
+    def add(share: pa.Table) -> pa.Table:
+        found, waiting, most = [], 0, _WAITING
+        for size, packed in zip(share["size"].to_pylist(), share["pairs"]):
+            found.append(_unpack(packed.as_py(), size))
+            waiting += size
+            if waiting > most:
+                found = [_sum_pairs(np.concatenate(found, axis=1))]
+                waiting = found[0].shape[1]
+                most = max(_WAITING, 2 * waiting)
+        word, before, ordinary, toxic = _sum_pairs(np.concatenate(found, axis=1))
+        return pa.table({"before": before, "word": word, "ordinary": ordinary, "toxic": toxic})
+
+    blocks = texts.select("text", "toxic").distinct().mapInArrow(count, "share long, size long, pairs binary")
+    return blocks.groupBy("share").applyInArrow(add, "before long, word long, ordinary long, toxic long")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, computed once and kept as Parquet, which takes far less room than a checkpoint."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def fit_models(texts: DataFrame) -> DataFrame:
@@ -111,14 +146,16 @@ def fit_models(texts: DataFrame) -> DataFrame:
     Terms that are not listed have ratio 0. Texts that occur more than once
     count once. Without texts of both classes no term is listed.
     """
-    checkpoint_dir(texts.sparkSession)
+    spark = texts.sparkSession
+    counted = scratch_path(spark, "word-pairs")
     over = [f"greatest({kind} - {PAIR_DISCOUNT}, 0)" for kind in ("ordinary", "toxic")]
     # One row for the word, one for its predecessor and one for both; sums of what is left after the discount, by class.
     rows = f"""stack(3,
         NULL, word, bigint(ordinary > 0), bigint(toxic > 0), 1L, 0L,
         before, NULL, {over[0]}, {over[1]}, ordinary + toxic, least(ordinary + toxic, {PAIR_DISCOUNT}),
         before, word, {over[0]}, {over[1]}, 0L, 0L) AS (before, word, ordinary, toxic, n, taken)"""
-    sums = count_pairs(texts).selectExpr(rows).where("n > 0 OR ordinary + toxic > 0").groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "n", "taken")]).checkpoint()
+    sums = count_pairs(texts).selectExpr(rows).where("n > 0 OR ordinary + toxic > 0").groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "n", "taken")])
+    sums = _stored(sums, counted)
 
     words = sums.where("before IS NULL").selectExpr("word", *[f"greatest({k} - {WORD_DISCOUNT}, 0) AS {k}" for k in ("ordinary", "toxic")], "n", f"least(n, {WORD_DISCOUNT}) AS taken", "ordinary > 0 AS in_ordinary", "toxic > 0 AS in_toxic")
     ordinary, toxic, n, taken, *classes = words.agg(*[F.sum(c) for c in ("ordinary", "toxic", "n", "taken")], F.max("in_ordinary"), F.max("in_toxic")).first()
@@ -146,7 +183,10 @@ def fit_models(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key), batch.column(2)], ["term", "ratio"])
 
     # A predecessor is listed even at ratio 0, as it announces pairs. Without texts of both classes there is nothing to tell.
-    return terms.where(F.col("before").isNotNull() | (F.col("ratio") != 0)).where(F.lit(all(classes))).mapInArrow(name, "term long, ratio double").checkpoint()
+    terms = terms.where(F.col("before").isNotNull() | (F.col("ratio") != 0)).where(F.lit(all(classes))).mapInArrow(name, "term long, ratio double")
+    ratios = _stored(terms, scratch_path(spark, "word-ratios"))
+    discard(spark, counted)
+    return ratios
 
 
 def _evidence(texts: list[str | None], known: np.ndarray, ratio: np.ndarray) -> np.ndarray:
