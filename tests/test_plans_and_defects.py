@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from incomelens.functions import is_missing, salary_label
 from incomelens.plans import census_model as cm
 from incomelens.plans import census_profile as cp
 from incomelens.plans import score_logs as sl
@@ -22,6 +23,22 @@ def test_no_python_evaluation_in_core_jobs(spark, mid_dir, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("job", [cm.encode_columns, cm.assemble_salary_features, cm.prepare_holdout_set])
+def test_cleaning_trims_spaces_the_short_way(spark, mid_dir, job):
+    """Trimming a given set of characters compares and copies character by character."""
+    assert "Some( )" not in _plan(job(spark, mid_dir))
+
+
+def test_labels_and_markers_allow_for_spaces_only(spark):
+    labels = {">50K": 1.0, "  >50K. ": 1.0, " <=50K": 0.0, "<=50K.": 0.0, ">50K..": None, ">50K .": None, "\t>50K": None,
+              ">50K.\n": None, "\u00a0<=50K": None, ".": None, "": None, None: None}
+    rows = spark.createDataFrame([(s,) for s in labels], "salary string")
+    assert {r[0]: r[1] for r in rows.select("salary", salary_label("salary")).collect()} == labels
+    missing = {"?": True, "  ? ": True, None: True, "\t?": False, "?\n": False, "\u00a0?": False, "??": False, "": False}
+    rows = spark.createDataFrame([(s,) for s in missing], "workclass string")
+    assert {r[0]: r[1] for r in rows.select("workclass", is_missing("workclass")).collect()} == missing
+
+
 def test_cleaning_reaches_the_scan(spark, mid_dir):
     plan = _plan(cp.label_rate_by_area(spark, mid_dir))
     assert "PushedFilters: [IsNotNull(workclass), IsNotNull(occupation), IsNotNull(native_country)]" in plan
