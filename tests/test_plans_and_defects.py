@@ -29,6 +29,11 @@ def test_cleaning_trims_spaces_the_short_way(spark, mid_dir, job):
     assert "Some( )" not in _plan(job(spark, mid_dir))
 
 
+@pytest.mark.parametrize("job", [cm.assemble_salary_features, cm.prepare_holdout_set])
+def test_labels_need_no_regular_expression(spark, mid_dir, job):
+    assert "regexp" not in _plan(job(spark, mid_dir))
+
+
 def test_labels_and_markers_allow_for_spaces_only(spark):
     labels = {">50K": 1.0, "  >50K. ": 1.0, " <=50K": 0.0, "<=50K.": 0.0, ">50K..": None, ">50K .": None, "\t>50K": None,
               ">50K.\n": None, "\u00a0<=50K": None, ".": None, "": None, None: None}
