op5_neighbours: compare each pair of vectors once while building a graph

Symptom: nearly all CPU time of the neighbour search is Python time in building and walking the graphs of the shards.
Evidence: in a profile of one shard of 2,000 vectors, building takes 8.2 CPU s. Half of it goes into comparing the same pairs again for every pruning step, and most of the rest into merging and cutting every query's beam in every step.
Fix: a shard compares every two of its vectors once and looks the result up afterwards. A walk opens the nearest vector seen so far and stops when enough opened ones are nearer, so no beam is merged. Nodes with few new edges are pruned without the padding of those with many. Shard size, degree and beam are unchanged.
Effect: at 0.6 GB of input CPU 457 -> 241 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 12771 -> 4554 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 526 -> 187 s, peak JVM execution memory of a task 447 -> 447 MB; with hot keys, at 0.6 GB of input CPU 370 -> 237 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -9,6 +9,8 @@ shard with a beam of best candidates; the best of all shards are its result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,87 +26,91 @@ _SHARD = 2000
 _QUERY_BLOCK = 10_000
 
 
-def beam_search(x: np.ndarray, graph: np.ndarray, entry: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Best ``beam`` vectors found for each query, nearest first; -1 fills up.
+def beam_search(closeness: Callable[[np.ndarray, np.ndarray], np.ndarray], graph: np.ndarray, entry: np.ndarray, count: int, beam: int) -> np.ndarray:
+    """Best ``beam`` vectors found for each of ``count`` queries, nearest first; -1 fills up.
 
-    All queries walk at once: in each step every query opens its best candidate
-    not opened yet, until its whole beam is open.
+    ``closeness`` compares queries with vectors, both given by place. All queries
+    walk at once: in each step every query opens the nearest vector seen but not
+    opened yet, until ``beam`` opened ones are nearer than that.
     """
-    n, rows = len(x), np.arange(len(queries))[:, None]
-    seen = np.zeros((len(queries), n + 1), bool)
-    found = np.tile(entry, (len(queries), 1))
-    seen[:, entry] = seen[:, n] = True
-    near = queries @ x[entry].T
-    opened = np.zeros(found.shape, bool)
-    live = np.arange(len(queries))
-    while len(live):
-        waiting = np.where(opened[live] | (found[live] < 0), -np.inf, near[live])
+    rows = np.arange(count)
+    seen = np.zeros((count, len(graph) + 1), bool)
+    waiting = np.full((count, len(graph)), -np.inf, np.float32)
+    seen[:, entry] = seen[:, -1] = True
+    waiting[:, entry] = closeness(rows[:, None], entry)
+    opened, near = [], []
+    while True:
         best = waiting.argmax(1)
-        more = waiting[np.arange(len(live)), best] > -np.inf
-        live, best = live[more], best[more]
+        value = waiting[rows, best]
+        if len(near) >= beam:
+            value[(np.stack(near, 1) > value[:, None]).sum(1) >= beam] = -np.inf
+        live = np.flatnonzero(value > -np.inf)
         if not len(live):
             break
-        opened[live, best] = True
-        nodes = graph[found[live, best]]
-        fresh = np.where(seen[live[:, None], nodes], -1, nodes)
-        seen[live[:, None], nodes] = True
-        close = np.where(fresh < 0, -np.inf, np.einsum("qrd,qd->qr", x[fresh], queries[live], optimize=True))
-        all_found, all_near = np.concatenate([found[live], fresh], 1), np.concatenate([near[live], close], 1)
-        all_opened = np.concatenate([opened[live], np.zeros(fresh.shape, bool)], 1)
-        top = np.argpartition(-all_near, beam - 1, axis=1)[:, :beam] if all_near.shape[1] > beam else np.arange(all_near.shape[1])[None]
-        if top.shape[1] > found.shape[1]:
-            wider = top.shape[1] - found.shape[1]
-            found = np.pad(found, ((0, 0), (0, wider)), constant_values=-1)
-            near = np.pad(near, ((0, 0), (0, wider)), constant_values=-np.inf)
-            opened = np.pad(opened, ((0, 0), (0, wider)), constant_values=True)
-        for now, was in ((found, all_found), (near, all_near), (opened, all_opened)):
-            now[live, : top.shape[1]] = np.take_along_axis(was, np.broadcast_to(top, (len(live), top.shape[1])), 1)
-    order = np.argsort(-near, axis=1, kind="stable")
-    return np.where(near[rows, order] > -np.inf, found[rows, order], -1)
-
-
-def robust_prune(x: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, degree: int, slack: float) -> np.ndarray:
-    """Up to ``degree`` diverse neighbours for each node, nearest first; ``len(x)`` fills up.
+        opened.append(np.where(value > -np.inf, best, -1))
+        near.append(value)
+        waiting[live, best[live]] = -np.inf
+        nodes = graph[best[live]]
+        at, nth = np.nonzero(~seen[live[:, None], nodes])
+        query, node = live[at], nodes[at, nth]
+        seen[query, node] = True
+        waiting[query, node] = closeness(query, node)
+    order = np.argsort(-np.stack(near, 1), axis=1, kind="stable")[:, :beam]
+    return np.stack(opened, 1)[rows[:, None], order]
+
+
+def robust_prune(close: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, degree: int, slack: float) -> np.ndarray:
+    """Up to ``degree`` diverse neighbours for each node, nearest first; ``len(close)`` fills up.
 
     The nearest proposal left is taken, and those that are more than ``slack``
-    times closer to it than to the node are dropped.
+    times closer to it than to the node are dropped. ``close`` has the cosine of
+    every two vectors.
     """
-    kept = np.full((len(nodes), degree), len(x))
-    valid = (proposed >= 0) & (proposed < len(x)) & (proposed != nodes[:, None])
-    own = x[np.where(valid, proposed, 0)]
-    far = np.where(valid, 2 - 2 * np.einsum("ncd,nd->nc", own, x[nodes], optimize=True), np.inf)
+    kept = np.full((len(nodes), degree), len(close))
+    valid = (proposed >= 0) & (proposed < len(close)) & (proposed != nodes[:, None])
+    own = np.where(valid, proposed, 0)
+    far = np.where(valid, 2 - 2 * close[nodes[:, None], own], np.inf)
     rows = np.arange(len(nodes))
     for k in range(degree):
         best = far.argmin(1)
         some = far[rows, best] < np.inf
         if not some.any():
             break
-        kept[some, k] = proposed[some, best[some]]
-        between = 2 - 2 * np.einsum("ncd,nd->nc", own, own[rows, best], optimize=True)
-        far = np.where(slack * between <= far, np.inf, far)
+        taken = own[rows, best]
+        kept[some, k] = taken[some]
+        between = 2 - 2 * close[taken[:, None], own]
+        far[slack * between <= far] = np.inf
         far[rows, best] = np.inf
     return kept
 
 
 def build_graph(x: np.ndarray, degree: int, beam: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours of every vector, ``len(x)`` filling up, and the vectors where searches start."""
+    """Neighbours of every vector, ``len(x)`` filling up, and the vectors where searches start.
+
+    Searches and pruning meet the same pairs again and again, so every two
+    vectors are compared once. A shard's bounded size keeps that table small.
+    """
     n, draw = len(x), np.random.default_rng(len(x))
+    close = np.einsum("id,jd->ij", x, x)
     graph = draw.integers(0, n, (n, degree))
     entry = np.unique(np.append(np.argmax(x @ x.mean(0)), draw.integers(0, n, 7)))
     for turn in (1.0, slack):
         for batch in np.array_split(draw.permutation(n), -(-n // 400)):
-            proposed = np.concatenate([beam_search(x, graph, entry, x[batch], beam), graph[batch]], 1)
-            graph[batch] = robust_prune(x, batch, proposed, degree, turn)
+            found = beam_search(lambda query, node: close[batch[query], node], graph, entry, len(batch), beam)
+            graph[batch] = robust_prune(close, batch, np.concatenate([found, graph[batch]], 1), degree, turn)
             source, target = np.repeat(batch, degree), graph[batch].ravel()
             source, target = source[target < n], target[target < n]
-            order = np.lexsort((-np.einsum("nd,nd->n", x[source], x[target]), target))
+            order = np.lexsort((-close[source, target], target))
             source, target = source[order], target[order]
             nodes, first, count = np.unique(target, return_index=True, return_counts=True)
             nth = np.arange(len(target)) - np.repeat(first, count)
             back = np.full((len(nodes), 2 * degree), -1)
             take = nth < 2 * degree
             back[np.repeat(np.arange(len(nodes)), count)[take], nth[take]] = source[take]
-            graph[nodes] = robust_prune(x, nodes, np.concatenate([graph[nodes], back], 1), degree, turn)
+            # Nodes with about as many new edges are pruned together, as most have few.
+            for some in np.array_split(np.argsort(count), min(8, len(nodes)) or 1):
+                proposed = np.concatenate([graph[nodes[some]], back[some, : count[some].max(initial=0)]], 1)
+                graph[nodes[some]] = robust_prune(close, nodes[some], proposed, degree, turn)
     return graph, entry
 
 
@@ -129,7 +135,8 @@ def _search(nearest: int, beam: int):
         x, entry, found = exact.astype(np.float32), np.flatnonzero(shard["entry"]), []
         for part in np.array_split(np.arange(len(queries)), -(-len(queries) // 500)):
             own = unit(queries["embedding"].iloc[part])
-            hits = beam_search(x, graph, entry, own.astype(np.float32), beam)[:, : 2 * nearest + 2]
+            asked = own.astype(np.float32)
+            hits = beam_search(lambda query, node: np.einsum("...d,...d->...", asked[query], x[node]), graph, entry, len(own), beam)[:, : 2 * nearest + 2]
             query, at = np.nonzero(hits >= 0)
             hit = hits[query, at]
             found.append(pd.DataFrame({"query_id": queries["vec_id"].to_numpy()[part][query], "ids": shard["ids"].to_numpy()[hit], "score": np.einsum("nd,nd->n", exact[hit], own[query])}))

@@ -57,6 +57,38 @@ def test_nearest_vectors_reach_recall(spark, rows):
     assert hits >= 0.95 * 250
 
 
+def test_searches_open_the_best_first_and_compare_a_pair_once():
+    draw = np.random.default_rng(5)
+    x = draw.standard_normal((300, 8)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph, entry = neighbours.build_graph(x, 6, 20, 1.2)
+    close, compared = x[:40] @ x.T, []
+
+    def closeness(query, node):
+        query, node = np.broadcast_arrays(query, node)
+        compared.extend(zip(query.ravel().tolist(), node.ravel().tolist()))
+        return close[query, node]
+
+    found, seen_by_all = neighbours.beam_search(closeness, graph, entry, 40, 10), 0
+    for q in range(40):
+        seen, opened = set(entry.tolist()), set()
+        while waiting := [v for v in sorted(seen, key=lambda v: -close[q, v])[:10] if v not in opened]:
+            opened.add(waiting[0])
+            seen |= set(graph[waiting[0]].tolist()) - {300}
+        assert found[q].tolist() == sorted(seen, key=lambda v: -close[q, v])[:10]
+        seen_by_all += len(seen)
+    assert len(compared) == len(set(compared)) == seen_by_all < 40 * 300
+
+
+def test_graphs_of_very_few_and_of_equally_close_vectors():
+    assert (neighbours.build_graph(np.ones((1, 1), np.float32), 4, 8, 1.2)[0] == 1).all()
+    x = np.eye(6, dtype=np.float32)
+    graph, entry = neighbours.build_graph(x, 8, 16, 1.2)
+    assert [set(row.tolist()) - {6} for row in graph] == [set(range(6)) - {i} for i in range(6)]
+    found = neighbours.beam_search(lambda query, node: (x @ x)[query, node], graph, entry, 6, 16)
+    assert found[:, 0].tolist() == [*range(6)] and (np.sort(found, 1) == np.arange(6)).all()
+
+
 def test_few_vectors_give_all_of_them(spark):
     table = spark.createDataFrame([(1, 0, [1.0, 0.0]), (2, 0, [0.0, 1.0]), (3, 0, [1.0, 1.0])], SCHEMA)
     assert [r.vec_id for r in neighbours.nearest_vectors(table, table.where("vec_id = 1")).orderBy("rank").collect()] == [3, 2]
