@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,23 +39,37 @@ _PORTION = 1 << 22
 _GROUP = 1 << 24
 _SHARES = 256
 _WAITING = 1 << 21
+#: Length of the texts split into words at once, which takes many times their room.
+_SPLIT = 1 << 19
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def words_of(text: str | None) -> np.ndarray:
-    """Hash of every word of a text in lower case."""
-    words = b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split())
-    return word_hashes(words)[2].view(np.int64)
+def words_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different words of texts in lower case, the place there of every word, and the number of words of each text."""
+    split = pc.split_pattern(pa.array([(t or "").lower().encode("utf-8", "surrogatepass").translate(_WORD_BYTES) for t in texts], pa.binary()), pattern=b" ")
+    words = split.values.dictionary_encode()
+    # Between two signs stands an empty string, which is no word.
+    names, place = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+    full = names != b""
+    kept = np.flatnonzero(full[place])
+    hashes = word_hashes(b" ".join(names[full]))[2].view(np.int64)
+    return hashes, (np.cumsum(full, dtype=np.int32) - 1)[place[kept]], np.diff(np.searchsorted(kept, split.offsets.to_numpy()))
 
 
-def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Predecessor (0 at the start of a text) and hash of every word, and the number of words of each text."""
-    own = [words_of(t) for t in texts]
-    sizes = np.array([len(x) for x in own], np.int64)
-    word = np.concatenate([np.empty(0, np.int64), *own])
-    before = np.append(np.zeros(1, np.int64), word)[: len(word)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    return before, word, sizes
+def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different words in order, the places there of every word's predecessor and of the word itself, and the number of words of each text.
+
+    The predecessor at the start of a text is 0, which is among the hashes.
+    """
+    found = [words_of(texts[a:b]) for a, b in portions([len(t or "") for t in texts], _SPLIT)]
+    hashes, place = np.unique(np.concatenate([np.zeros(1, np.int64), *[own for own, _, _ in found]]), return_inverse=True)
+    place = place.astype(np.int32)
+    first = np.cumsum([1, *[len(own) for own, _, _ in found]])
+    word = np.concatenate([np.empty(0, np.int32), *[place[k:][at] for k, (_, at, _) in zip(first, found)]])
+    sizes = np.concatenate([np.empty(0, np.int64), *[n for _, _, n in found]])
+    before = np.append(place[0], word)[: len(word)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = place[0]
+    return hashes, before, word, sizes
 
 
 def _term(before: np.ndarray | None, word: np.ndarray | None) -> np.ndarray:
@@ -70,8 +85,9 @@ def frequent_words(texts: DataFrame, fraction: float = 0.01, most: int = 1000) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, n = np.unique(_pairs(batch.column(0).to_pylist())[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+            hashes, _, word, _ = _pairs(batch.column(0).to_pylist())
+            place, n = np.unique(word, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[place]), pa.array(n)], ["word", "n"])
 
     counts = texts.select("text").sample(fraction, seed=1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()], np.int64)
@@ -107,10 +123,12 @@ def count_pairs(texts: DataFrame) -> DataFrame:
         for batch in batches:
             texts, toxic = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), np.int64)
             for a, b in portions([len(t) for t in texts], 2 * _PORTION):
-                before, word, sizes = _pairs(texts[a:b])
-                kind = np.repeat(toxic[a:b], sizes)
-                pairs = _sum_pairs(np.stack([word, before, 1 - kind, kind]))
-                share = (pairs[0] ^ np.where(np.isin(pairs[0], frequent), pairs[1] >> 57, 0)) % _SHARES
+                hashes, before, word, sizes = _pairs(texts[a:b])
+                pair, at, n = np.unique(word * np.int64(len(hashes)) + before, return_inverse=True, return_counts=True)
+                kind = np.bincount(at[np.repeat(toxic[a:b] == 1, sizes)], minlength=len(pair))
+                word, before = np.divmod(pair, len(hashes))
+                pairs = np.stack([hashes[word], hashes[before], n - kind, kind])
+                share = (pairs[0] ^ np.where(np.isin(hashes, frequent)[word], pairs[1] >> 57, 0)) % _SHARES
                 order = np.argsort(share, kind="stable")
                 shares, first = np.unique(share[order], return_index=True)
                 blocks = np.split(pairs[:, order], first[1:], axis=1) if len(first) else []
@@ -193,22 +211,20 @@ def _evidence(texts: list[str | None], known: np.ndarray, ratio: np.ndarray) ->
     """Evidence of each text by the sorted terms ``known``."""
 
     def look_up(terms: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+        order, at = np.argsort(terms), np.empty(len(terms), np.int64)
+        at[order] = np.searchsorted(known, terms[order])  # in order, as searches for close terms read the same memory
+        at = np.minimum(at, len(known) - 1)
         return np.where(known[at] == terms, ratio[at], np.nan)
 
     found = np.zeros(len(texts))
-    before, word, sizes = _pairs(texts)
+    hashes, before, word, sizes = _pairs(texts)
     if not len(word) or not len(known):
         return found
-    distinct, at = np.unique(np.append(word, 0), return_inverse=True)
-    own, context = np.nan_to_num(look_up(distinct))[at[:-1]], look_up(_term(distinct, None))
-    place = np.append(at[-1], at[:-1])[: len(word)]
-    place[before == 0] = at[-1]
-    context = context[place]
+    own, context = np.nan_to_num(look_up(hashes))[word], look_up(_term(hashes, None))[before]
     total = own + np.nan_to_num(context)
     # Only predecessors that are terms have pairs.
     some = np.flatnonzero(~np.isnan(context))
-    pair = look_up(_term(before[some], word[some]))
+    pair = look_up(_term(hashes[before[some]], hashes[word[some]]))
     total[some] = np.where(np.isnan(pair), total[some], pair)
     full = sizes > 0
     found[full] = np.log(np.add.reduceat(np.exp(POWER * total), (np.cumsum(sizes) - sizes)[full]) / sizes[full]) / POWER
@@ -249,8 +265,8 @@ def _joined_evidence(texts: DataFrame, ratios: DataFrame, schema: str) -> DataFr
     def list_terms(group: pa.Table) -> pa.Table:
         texts, found = group["text"].to_pylist(), []
         for a, b in portions([len(t or "") for t in texts], _PORTION):
-            before, word, _ = _pairs(texts[a:b])
-            found.append(np.unique(np.concatenate([word, _term(before, None), _term(before, word)])))
+            hashes, before, word, _ = _pairs(texts[a:b])
+            found.append(np.unique(np.concatenate([hashes, _term(hashes, None), _term(hashes[before], hashes[word])])))
         terms = np.unique(np.concatenate(found))
         return pa.table({"group of texts": np.full(len(terms), group["group of texts"][0].as_py()), "term": terms})
 
